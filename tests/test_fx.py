@@ -1,0 +1,16 @@
+import os
+
+from oracle_util import assert_same
+
+from conflux.plans import fx
+
+SQL_DIR = os.path.join(os.path.dirname(fx.__file__))
+
+
+def _sql(name):
+    with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
+        return f.read()
+
+
+def test_fx_report_matches_sql(spark, root):
+    assert_same(fx.report(spark, root), root, _sql("fx_report"))
