@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware white space, as Python's str.strip() removes it.
-_OUTER_WS = r"(?U)^\s+|\s+$"
+# White space as Python's str.strip() removes it: ASCII controls and separators
+# plus the Unicode space characters. Written out so every engine agrees.
+WS_CLASS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_OUTER_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
 
 
 def strip_ws(col: Column) -> Column:

@@ -60,3 +60,9 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into the shared folder (cuts lineage; survives executor loss)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
