@@ -193,3 +193,68 @@ def fallback_if_empty(spark: SparkSession, root: str, seeds: DataFrame | None =
     new = _attach(spark, root, only_new=True)
     seeds = seeds if seeds is not None else ops.detail_postings(pages)
     return ops.fallback_if_empty(new, seeds, state)
+
+
+def _done(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
+    try:
+        spark.read.text(os.path.join(path, "_SUCCESS")).limit(1).collect()
+        return True
+    except Exception:
+        return False
+
+
+def _stage(spark: SparkSession, path: str, schema: str, build) -> DataFrame:
+    """Read a committed stage output, or build and write it first.
+
+    Each stage of a refresh writes its result before the next reads it, so a
+    rerun after a stop resumes at the first stage that did not commit, and
+    outside calls (model, sender) made by finished stages are not repeated.
+    """
+    if not _done(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def postings_refresh(
+    spark: SparkSession,
+    root: str,
+    run_ts=None,
+    threshold: int = 8,
+    sender=None,
+    seeds: DataFrame | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """One refresh: crawl and prior state to the new state, scores and alerts; returns the new state.
+
+    Stages, each committed to ``run_dir`` before the next starts:
+    1. ingest: new cards with descriptions (or, with ``seeds`` and no new
+       card, the seeds not yet stored) merged into the state as ``scraped``;
+    2. score: queued postings take their valid model score and become
+       ``scored``; postings without one stay queued;
+    3. deliver: due alerts are sent once per posting and receipts kept;
+    4. route: scored postings become notified, notified_console or skipped.
+    A rerun with the same ``run_dir`` resumes after the last committed stage.
+    """
+    pages = _pages(spark, root)
+    prior = _state(spark, root)
+    replies = _replies(spark, root)
+    ts = run_ts if run_ts is not None else latest_time(pages, "fetched_at")
+    base = run_dir or os.path.join(table_path(spark, root, "postings_refresh"), f"ts={ts.strftime('%Y%m%dT%H%M%S%f')}")
+    receipt_schema = "job_id string, sent boolean, channel string"
+
+    def ingest() -> DataFrame:
+        new = _attach(spark, root, only_new=True)
+        if seeds is not None:
+            new = ops.fallback_if_empty(new, seeds, prior).drop("origin")
+        return ops.upsert_postings(prior, new, ts)
+
+    ingested = _stage(spark, os.path.join(base, "1_ingested"), ops.STATE_SCHEMA, ingest)
+
+    def score() -> DataFrame:
+        chosen = scoring.choose_scores(ops.queue(ingested), scoring.parse_model_replies(replies))
+        return ops.apply_scores(ingested, chosen, ts)
+
+    scored = _stage(spark, os.path.join(base, "2_scored"), ops.STATE_SCHEMA, score)
+    receipts = _stage(spark, os.path.join(base, "3_receipts"), receipt_schema, lambda: scoring.deliver_alerts(_alerts(scored, threshold), sender))
+    return _stage(spark, os.path.join(base, "4_routed"), ops.STATE_SCHEMA, lambda: ops.route_by_threshold(scored, ts, threshold, receipts))
