@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from conflux.functions.sizing import broadcast_if_small
 from conflux.operators.events import EVENT_COLUMNS, MAX_BROADCAST_USERS, member_countries
-from conflux.session import ship_package
 from conflux.streaming.runner import read_sink, run_available
 
 EVENT_SCHEMA = (
@@ -31,55 +26,109 @@ def read_event_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
     return reader.parquet(landing_dir)
 
 
-def _dedup_function(delay_us: int):
-    def dedup(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["received_at", *_TIE_COLUMNS], na_position="first", kind="stable")
-        first = state.get[0] if state.exists else None
-        keep = []
-        for ts in rows["received_at"]:
-            t_us = int(pd.Timestamp(ts).value // 1000)
-            if first is None:
-                first = t_us
-                keep.append(True)
-            else:
-                keep.append(t_us - first > delay_us)
-        state.update((first,))
-        state.setTimeoutTimestamp((first + delay_us) // 1000)
-        out = rows[keep]
-        if len(out):
-            yield out[EVENT_COLUMNS]
-
-    return dedup
-
-
-def dedup_enrich_stream(events: DataFrame, members: DataFrame, delay_seconds: int = 3 * 86400) -> DataFrame:
-    """Drop copies of an event that arrive within ``delay_seconds`` of its first copy; enrich with members.
-
-    State per event id holds the first copy's arrival time and expires once
-    the watermark (latest arrival minus the delay) passes it plus the delay,
-    so state stays bounded by the events of the last few delays. A copy
-    arriving later than the delay is emitted again as a new row.
-    """
-    ship_package(events.sparkSession)
-    delay_us = delay_seconds * 1_000_000
-    kept = (
-        events.withWatermark("received_at", f"{delay_seconds} seconds")
-        .groupBy("event_id")
-        .applyInPandasWithState(_dedup_function(delay_us), EVENT_SCHEMA, "first_us long", "append", GroupStateTimeout.EventTimeTimeout)
+def _versioned_write(df: DataFrame, path: str, version: int) -> None:
+    (
+        df.withColumn("batch_id", F.lit(version).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
     )
-    countries = broadcast_if_small(member_countries(members), MAX_BROADCAST_USERS)
-    return kept.join(countries, "user_id", "left").select(*EVENT_COLUMNS, "member_country")
 
 
-def stream_dedup_enrich_events(spark: SparkSession, landing_dir: str, members: DataFrame, sink_dir: str, checkpoint_dir: str, delay_seconds: int = 3 * 86400, files_per_batch: int | None = 1) -> DataFrame:
-    """Run the dedup-and-enrich stream over the landed files; return the sink table."""
-    stream = dedup_enrich_stream(read_event_stream(spark, landing_dir, files_per_batch), members, delay_seconds)
-    run_available(stream.writeStream.outputMode("append"), sink_dir, checkpoint_dir)
-    return read_sink(spark, sink_dir, ENRICHED_SCHEMA)
+class EventDedupStore:
+    """Tables of one dedup stream: first-copy arrival per event id, and the emitted rows.
+
+    Both are partitioned by micro-batch id and written with dynamic partition
+    overwrite, so a replayed batch rewrites exactly its own output and the
+    result is exactly once.
+    """
+
+    SEEN_SCHEMA = "event_id string, first_us bigint, batch_id bigint"
+
+    def __init__(self, spark: SparkSession, base_dir: str, members: DataFrame, delay_seconds: int):
+        self.spark = spark
+        self.seen = f"{base_dir}/seen"
+        self.sink = f"{base_dir}/sink"
+        self.delay_us = delay_seconds * 1_000_000
+        self.countries = broadcast_if_small(member_countries(members), MAX_BROADCAST_USERS)
+
+    def _prior(self, batch_id: int, oldest_us: int) -> DataFrame:
+        try:
+            seen = self.spark.read.schema(self.SEEN_SCHEMA).parquet(self.seen)
+        except Exception:
+            return self.spark.createDataFrame([], "event_id string, first_us bigint")
+        # Entries older than two delays before this batch have expired; the
+        # filter reaches the parquet scan and skips old files' row groups.
+        live = seen.where((F.col("batch_id") < batch_id) & (F.col("first_us") >= oldest_us - 2 * self.delay_us))
+        return live.groupBy("event_id").agg(F.max("first_us").alias("first_us"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_t", F.unix_micros("received_at"))
+        oldest = rows.agg(F.min("_t")).first()[0]
+        if oldest is None:
+            return
+        order = F.struct("received_at", *_TIE_COLUMNS)
+        earliest = rows.groupBy("event_id").agg(F.min(F.struct(order.alias("o"), F.col("_t").alias("t"))).alias("e"))
+        prior = self._prior(batch_id, oldest)
+        firsts = earliest.join(prior, "event_id", "left").select(
+            "event_id",
+            F.col("e.o").alias("first_order"),
+            F.col("e.t").alias("t0"),
+            F.when(F.col("first_us").isNull() | (F.col("e.t") - F.col("first_us") > 2 * self.delay_us), F.lit(True)).otherwise(F.lit(False)).alias("new_first"),
+            F.col("first_us"),
+        ).withColumn("f", F.when(F.col("new_first"), F.col("t0")).otherwise(F.col("first_us")))
+        # The earliest copy of a newly seen event comes from the aggregate itself,
+        # so identical copies still give one row; later copies past the delay
+        # are emitted again, each as its own row.
+        first_rows = firsts.where("new_first").select("event_id", "first_order.*").select(*EVENT_COLUMNS)
+        late_rows = rows.join(firsts.select("event_id", "f"), "event_id").where(F.col("_t") - F.col("f") > self.delay_us).select(*EVENT_COLUMNS)
+        emitted = first_rows.unionByName(late_rows)
+        enriched = emitted.join(self.countries, "user_id", "left").select(*EVENT_COLUMNS, "member_country")
+        _versioned_write(enriched, self.sink, batch_id)
+        _versioned_write(firsts.where("new_first").select("event_id", F.col("f").alias("first_us")), self.seen, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(ENRICHED_SCHEMA + ", batch_id bigint").parquet(self.sink).drop("batch_id")
+
+
+def stream_dedup_enrich_events(
+    spark: SparkSession,
+    landing_dir: str,
+    members: DataFrame,
+    base_dir: str,
+    delay_seconds: int = 3 * 86400,
+    files_per_batch: int | None = 1,
+) -> DataFrame:
+    """Drop copies of an event arriving within ``delay_seconds`` of its first copy; enrich with members.
+
+    Each micro-batch (read in arrival order) is joined with the first-copy
+    arrival times of earlier batches: the earliest copy of an unseen event is
+    emitted, a copy later than the delay is emitted again, other copies are
+    dropped. First-copy times expire two delays after the first copy, which
+    bounds the remembered ids to the events of that span. All of it runs as
+    native joins and aggregations; progress is checkpointed and outputs are
+    written per batch id, so a restart neither loses nor repeats rows.
+    """
+    store = EventDedupStore(spark, base_dir, members, delay_seconds)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        store.process(batch, batch_id)
+        batch.unpersist()
+
+    query = (
+        read_event_stream(spark, landing_dir, files_per_batch)
+        .writeStream.foreachBatch(fold)
+        .option("checkpointLocation", f"{base_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    try:
+        return store.result()
+    except Exception:
+        return spark.createDataFrame([], ENRICHED_SCHEMA)
 
 
 def event_metrics_stream(events: DataFrame, lateness: str = "10 minutes") -> DataFrame:
