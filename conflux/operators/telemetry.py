@@ -9,6 +9,7 @@ from pyspark.sql.utils import AnalysisException
 from conflux.functions.times import utc_date
 
 REQUEST_KEY = ["run_id", "source", "endpoint", "league_id", "season", "ticker", "request_date", "base_currency"]
+REQUEST_KEY_TYPES = {"league_id": "bigint", "season": "int", "ticker": "string", "request_date": "date", "base_currency": "string"}
 
 RUN_LOG_SCHEMA = (
     "run_id bigint, timestamp timestamp, processing_time_ms bigint, api_call_count int, error_rate double, "
@@ -21,9 +22,14 @@ RUN_LOG_COLUMNS = [c.split()[0] for c in RUN_LOG_SCHEMA.split(", ")]
 def request_outcomes(replies: DataFrame) -> DataFrame:
     """Collapse retried attempts into one outcome per logical request (nulls equal nulls).
 
+    Key columns a source does not carry count as null.
+
     One aggregation: the final attempt is picked with ``max_by``, so a request
     retried many times never needs its attempts sorted.
     """
+    for name, typ in REQUEST_KEY_TYPES.items():
+        if name not in replies.columns:
+            replies = replies.withColumn(name, F.lit(None).cast(typ))
     final = F.max_by(F.struct("http_status", "error"), F.struct("requested_at", "reply_id"))
     agg = replies.groupBy(*REQUEST_KEY).agg(
         F.count(F.lit(1)).alias("attempts"),
