@@ -194,3 +194,9 @@ def team_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 def latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate latency percentiles per API source over all attempts."""
     return telemetry.latency_percentiles(read_table(spark, root, "api_replies").select("source", "latency_ms"))
+
+
+def land_json(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Land every provider reply as JSON lines and return what reads back with the declared schema."""
+    out = output_dir or new_output_dir(spark, "land_json")
+    return land_replies(provider_replies(spark, root), out)

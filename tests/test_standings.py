@@ -105,3 +105,13 @@ def test_identity_clusters_link_through_shared_keys(spark):
     )
     out = {(r.provider, r.team_id): (r.cluster_id, r.cluster_size) for r in identity.team_identity_clusters(keys).collect()}
     assert out == {("sports_a", "1"): ("football_b:9", 3), ("football_b", "9"): ("football_b:9", 3), ("sports_a", "5"): ("football_b:9", 3), ("sports_a", "6"): ("sports_a:6", 1)}
+
+
+def test_landing_round_trip_is_exact(spark, tmp_path):
+    from conflux.plans import standings as jobs
+
+    replies = _replies(spark).withColumn("ticker", F.lit(None).cast("string")).withColumn("request_date", F.lit(None).cast("date")).withColumn(
+        "base_currency", F.lit(None).cast("string")
+    ).select(*jobs.REPLY_COLUMNS)
+    landed = jobs.land_replies(replies, str(tmp_path / "landed"))
+    assert landed.exceptAll(replies).count() == 0 and replies.exceptAll(landed).count() == 0
