@@ -36,10 +36,14 @@ def _write_version(df: DataFrame, path: str, version: int) -> None:
     )
 
 
-def _latest_before(spark: SparkSession, path: str, schema: str, version: int) -> DataFrame:
-    df = spark.read.schema(schema).parquet(path).where(F.col("version") < version)
-    top = df.agg(F.max("version")).first()[0]
-    return df.where(F.col("version") == F.lit(top)).drop("version")
+def _version(spark: SparkSession, path: str, schema: str, version: int) -> DataFrame:
+    """One version of a versioned table; the filter prunes every other partition."""
+    return spark.read.schema(schema).parquet(path).where(F.col("version") == F.lit(version).cast("bigint")).drop("version")
+
+
+def _previous(batch_id: int) -> int:
+    # Every batch writes its own version, and the prior state is version -1.
+    return batch_id - 1 if batch_id > 0 else -1
 
 
 class PostingStreamStore:
@@ -64,13 +68,15 @@ class PostingStreamStore:
             _write_version(self.spark.createDataFrame([], DETAIL_SCHEMA).drop("version"), self.details, -1)
 
     def current_state(self) -> DataFrame:
-        return _latest_before(self.spark, self.state, ops.STATE_SCHEMA + ", version bigint", 1 << 62)
+        versions = self.spark.read.schema(ops.STATE_SCHEMA + ", version bigint").parquet(self.state)
+        latest = versions.agg(F.max("version")).first()[0]
+        return _version(self.spark, self.state, ops.STATE_SCHEMA + ", version bigint", latest)
 
     def process(self, pages: DataFrame, batch_id: int) -> DataFrame:
         """Fold one batch of pages into the store; returns a one-row summary of the batch."""
         spark = self.spark
-        prior = _latest_before(spark, self.state, ops.STATE_SCHEMA + ", version bigint", batch_id)
-        waiting = _latest_before(spark, self.pending, PENDING_SCHEMA, batch_id)
+        prior = _version(spark, self.state, ops.STATE_SCHEMA + ", version bigint", _previous(batch_id))
+        waiting = _version(spark, self.pending, PENDING_SCHEMA, _previous(batch_id))
 
         _write_version(ops.extract_main_text(pages), self.details, batch_id)
         details = spark.read.schema(DETAIL_SCHEMA).parquet(self.details).where(F.col("version") <= batch_id).drop("version")
