@@ -75,13 +75,12 @@ def render_templates(postings: DataFrame, top_tech: Column, pain_points: Column)
     company = F.coalesce(F.col("company"), F.lit(""))
     title = F.coalesce(F.col("title"), F.lit(""))
     bullets = F.array(*[F.format_string(t, stack) if "%s" in t else F.lit(t) for t in BULLET_TEMPLATES])
-    pain = pain_points
     return postings.select(
         "job_id",
         "company",
         F.format_string(SUMMARY_TEMPLATE, stack).alias("summary"),
         bullets.alias("bullets"),
-        F.format_string(OUTREACH_TEMPLATE, company, title, stack, pain).alias("outreach"),
+        F.format_string(OUTREACH_TEMPLATE, company, title, stack, pain_points).alias("outreach"),
         F.format_string(TAILOR_PROMPT_TEMPLATE, company, title, F.coalesce(F.col("description"), F.lit(""))).alias("prompt"),
     )
 

@@ -13,6 +13,7 @@ from conflux.plans.paths import table_path
 from conflux.sources.tables import read_table
 
 DOCUMENT_SCHEMA = "reply_id bigint, company_name string, outreach_message string, tailored_summary string, slug string"
+TAILORED_SCHEMA = "job_id string, company string, document string, outreach string, source string, slug string"
 
 
 def _postings(spark: SparkSession, root: str) -> DataFrame:
@@ -120,11 +121,10 @@ def tailor_documents(postings: DataFrame, replies: DataFrame, master: str, targe
         F.when(F.col("reply_id").isNotNull(), "model").otherwise("rules").alias("source"),
     )
     docs = ops.rewrite_sections(merged.select("job_id", F.lit(master).alias("text"), "summary", "bullets"), key="job_id", text="text", sections=sections)
-    out = merged.join(docs, "job_id").select(
-        ops.underscore_slug(F.coalesce(F.col("company"), F.lit(""))).alias("slug"), "job_id", "company", F.col("text").alias("document"), "outreach", "source",
-        F.col("job_id").alias("_order"),
+    out = merged.join(docs, "job_id").join(postings.select("job_id", "updated_at"), "job_id").select(
+        ops.underscore_slug(F.coalesce(F.col("company"), F.lit(""))).alias("slug"), "job_id", "company", F.col("text").alias("document"), "outreach", "source", "updated_at"
     )
-    upd = postings.select("job_id", "updated_at")
-    latest = latest_per_key(out.join(upd, "job_id"), ["slug"], ["updated_at", "_order"]).drop("updated_at", "_order")
+    latest = latest_per_key(out, ["slug"], ["updated_at", "job_id"]).drop("updated_at")
     latest.repartition("slug").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slug").parquet(target)
-    return latest
+    stored = latest.sparkSession.read.schema(TAILORED_SCHEMA).parquet(target)
+    return stored.join(latest.select("slug"), "slug", "left_semi").select("slug", "job_id", "company", "document", "outreach", "source")
