@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conflux.functions.sizing import broadcast_if_small
@@ -104,8 +104,10 @@ def approx_daily_visitors(events: DataFrame, method: str = "exact", rsd: float =
 def late_arrival_report(events: DataFrame, late_after_s: int = 600) -> DataFrame:
     """Per UTC day of event time: rows, late rows, largest lag and redelivered copies."""
     lag = ((F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(1_000_000)).cast("bigint")
-    first_seen = F.min("received_at").over(Window.partitionBy("event_id"))
-    rows = events.select("event_time", lag.alias("lag"), (F.col("received_at") > first_seen).alias("redelivered"))
+    # First arrival per event id as an aggregate joined back (not a window), so
+    # an id with very many copies is combined map-side and its join can be split.
+    first_seen = events.groupBy("event_id").agg(F.min("received_at").alias("first_seen"))
+    rows = events.join(first_seen, "event_id").select("event_time", lag.alias("lag"), (F.col("received_at") > F.col("first_seen")).alias("redelivered"))
     return rows.groupBy(utc_date(F.col("event_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("lag") > late_after_s).alias("late_rows"),
