@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conflux.operators import ads as ops
 from conflux.plans.paths import table_path
 from conflux.sources.tables import read_table
+from conflux.tables import VersionedTable
 
 FACT_SCHEMA = (
     "ad_id bigint, ad_name string, ad_group_id bigint, campaign_id bigint, portfolio_id bigint, sub_account_id bigint, "
@@ -34,27 +35,21 @@ def ad_metrics_by_date(spark: SparkSession, root: str, date_col: str = "click_da
 def write_monthly_partitions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the ad facts partitioned by view month, replacing only the months written; read back.
 
-    Dynamic partition overwrite keeps months absent from this batch; null
-    months share one partition of their own.
+    Each write publishes a new version of the months it holds; months absent
+    from the batch keep their earlier version, and null months share one
+    partition of their own. Nothing is deleted.
     """
     path = target or table_path(spark, root, "ad_facts_by_month")
-    (
-        ops.with_month(read_table(spark, root, "ad_facts"))
-        .repartition("month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    VersionedTable(spark, path, FACT_SCHEMA, key="month").publish(ops.with_month(read_table(spark, root, "ad_facts")).repartition("month"))
     return read_monthly_partitions(spark, path)
 
 
 def read_monthly_partitions(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
-    """The stored monthly table; with ``month`` only that partition is read."""
-    df = spark.read.schema(FACT_SCHEMA).parquet(path)
-    if month is not None:
-        df = df.where(F.col("month") == F.lit(month).cast("date"))
-    return df
+    """The stored monthly table (latest version of each month); with ``month`` only that month is read."""
+    table = VersionedTable(spark, path, FACT_SCHEMA, key="month")
+    if month is None:
+        return table.read()
+    return table.read_key(F.lit(month).cast("date"))
 
 
 def check_ad_constraints(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from conflux.operators.postings import STATE_COLUMNS
 from conflux.operators.scoring import reply_text
 from conflux.plans.paths import table_path
 from conflux.sources.tables import read_table
+from conflux.tables import VersionedTable
 
 DOCUMENT_SCHEMA = "reply_id bigint, company_name string, outreach_message string, tailored_summary string, slug string"
 TAILORED_SCHEMA = "job_id string, company string, document string, outreach string, source string, slug string"
@@ -85,17 +86,10 @@ def latest_documents(replies: DataFrame) -> DataFrame:
 
 def write_documents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store each outreach document under its slug, replacing an earlier one; return the stored rows."""
-    path = target or table_path(spark, root, "outreach_documents")
+    table = VersionedTable(spark, target or table_path(spark, root, "outreach_documents"), DOCUMENT_SCHEMA, key="slug")
     docs = latest_documents(read_table(spark, root, "model_replies"))
-    (
-        docs.repartition("slug")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("slug")
-        .parquet(path)
-    )
-    stored = spark.read.schema(DOCUMENT_SCHEMA).parquet(path)
-    return stored.join(docs.select("slug"), "slug", "left_semi").select("slug", "reply_id", "company_name", "outreach_message", "tailored_summary")
+    table.publish(docs.repartition("slug"))
+    return table.read().join(docs.select("slug"), "slug", "left_semi").select("slug", "reply_id", "company_name", "outreach_message", "tailored_summary")
 
 
 def rewrite_documents(postings: DataFrame, master: str, sections: list[ops.Section] = ops.DEFAULT_SECTIONS) -> DataFrame:
@@ -125,6 +119,6 @@ def tailor_documents(postings: DataFrame, replies: DataFrame, master: str, targe
         ops.underscore_slug(F.coalesce(F.col("company"), F.lit(""))).alias("slug"), "job_id", "company", F.col("text").alias("document"), "outreach", "source", "updated_at"
     )
     latest = latest_per_key(out, ["slug"], ["updated_at", "job_id"]).drop("updated_at")
-    latest.repartition("slug").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slug").parquet(target)
-    stored = latest.sparkSession.read.schema(TAILORED_SCHEMA).parquet(target)
-    return stored.join(latest.select("slug"), "slug", "left_semi").select("slug", "job_id", "company", "document", "outreach", "source")
+    table = VersionedTable(latest.sparkSession, target, TAILORED_SCHEMA, key="slug")
+    table.publish(latest.repartition("slug"))
+    return table.read().join(latest.select("slug"), "slug", "left_semi").select("slug", "job_id", "company", "document", "outreach", "source")

@@ -8,6 +8,7 @@ from conflux.operators import members as ops
 from conflux.plans.paths import table_path
 from conflux.sinks import CSV_OPTIONS
 from conflux.sources.tables import read_table
+from conflux.tables import VersionedTable
 
 DEFAULT_COUNTRY = "United States"
 DEFAULT_CUTOFF = "2023-01-01"
@@ -21,11 +22,14 @@ def read_member_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clean_and_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Read the member export, normalise emails, replace the members table; return the table."""
+    """Read the member export, normalise emails, replace the members table; return the table.
+
+    The table is replaced by publishing a new version (see ``conflux.tables``).
+    """
     export = read_member_export(spark, f"{root.rstrip('/')}/members.parquet")
-    path = target or table_path(spark, root, "members")
-    ops.clean_emails(export).write.mode("overwrite").parquet(path)
-    return spark.read.schema(ops.MEMBERS_SCHEMA).parquet(path)
+    table = VersionedTable(spark, target or table_path(spark, root, "members"), ops.MEMBERS_SCHEMA)
+    table.publish(ops.clean_emails(export))
+    return table.read()
 
 
 def orders_semi_join(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -11,6 +11,7 @@ from conflux.operators import postings as ops
 from conflux.operators import scoring
 from conflux.plans.paths import table_path
 from conflux.sources.tables import read_table
+from conflux.tables import VersionedTable
 
 PAGE_COLUMNS = ["page_id", "crawl_id", "kind", "term", "page_no", "url", "fetched_at", "http_status", "html"]
 
@@ -80,9 +81,9 @@ def upsert_postings(spark: SparkSession, root: str, run_ts=None, target: str | N
     pages = _pages(spark, root)
     ts = run_ts if run_ts is not None else latest_time(pages, "fetched_at")
     state = ops.upsert_postings(_state(spark, root), _attach(spark, root, only_new=False), ts)
-    path = target or os.path.join(table_path(spark, root, "posting_state_upserted"), f"ts={ts.strftime('%Y%m%dT%H%M%S%f')}")
-    state.write.mode("overwrite").parquet(path)
-    return spark.read.schema(ops.STATE_SCHEMA).parquet(path)
+    table = VersionedTable(spark, target or table_path(spark, root, "posting_state_upserted"), ops.STATE_SCHEMA)
+    table.publish(state)
+    return table.read()
 
 
 def select_by_status(spark: SparkSession, root: str, status: str = "scraped") -> DataFrame:
@@ -195,25 +196,17 @@ def fallback_if_empty(spark: SparkSession, root: str, seeds: DataFrame | None =
     return ops.fallback_if_empty(new, seeds, state)
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
-    try:
-        spark.read.text(os.path.join(path, "_SUCCESS")).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def _stage(spark: SparkSession, path: str, schema: str, build) -> DataFrame:
-    """Read a committed stage output, or build and write it first.
+    """Read a committed stage output, or build and publish it first.
 
-    Each stage of a refresh writes its result before the next reads it, so a
-    rerun after a stop resumes at the first stage that did not commit, and
+    Each stage of a refresh commits its result before the next reads it, so
+    a rerun after a stop resumes at the first stage that did not commit, and
     outside calls (model, sender) made by finished stages are not repeated.
     """
-    if not _done(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    table = VersionedTable(spark, path, schema)
+    if not table.exists():
+        table.publish(build())
+    return table.read()
 
 
 def postings_refresh(

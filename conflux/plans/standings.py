@@ -95,7 +95,7 @@ LANDING_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 def land_replies(replies: DataFrame, path: str) -> DataFrame:
     """Land raw reply bodies as JSON lines and read them back with the declared schema."""
-    replies.select(*REPLY_COLUMNS).write.mode("overwrite").options(**LANDING_OPTIONS).json(path)
+    replies.select(*REPLY_COLUMNS).write.mode("errorifexists").options(**LANDING_OPTIONS).json(path)
     return replies.sparkSession.read.options(**LANDING_OPTIONS).schema(LANDED_SCHEMA).json(path)
 
 

@@ -54,12 +54,12 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet at ``path`` and read it back.
+    """Write ``df`` as parquet at a new ``path`` and read it back.
 
     Used where a result feeds several sinks or a long plan: it is computed
     once, the lineage is cut, and a lost executor only re-reads files.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -18,8 +18,12 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as CSV files."""
-    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    """Write ``df`` as CSV files into the new folder ``path``.
+
+    Jobs export each run into a fresh folder, so a newer export replaces an
+    older one for readers without any file being deleted.
+    """
+    writer = df.write.mode("errorifexists").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -29,9 +33,3 @@ def read_csv(spark, path: str, schema: str) -> DataFrame:
     """Read CSV written by :func:`write_csv` (or any header CSV) with a declared schema."""
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
-
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.functions.sizing import broadcast_if_small
-from conflux.operators.events import EVENT_COLUMNS, MAX_BROADCAST_USERS, member_countries
+from conflux.operators.events import ENRICHED_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, MAX_BROADCAST_USERS, member_countries
+from conflux.tables import VersionedTable
 from conflux.streaming.runner import read_sink, run_available
 
-EVENT_SCHEMA = (
-    "event_id string, user_id bigint, session_id string, event_type string, page_url string, link_url string, "
-    "device string, country string, props string, event_time timestamp, received_at timestamp"
-)
-ENRICHED_SCHEMA = EVENT_SCHEMA + ", member_country string"
 METRICS_SCHEMA = "window_start timestamp, page_url string, page_views bigint, link_clicks bigint, users bigint"
 _TIE_COLUMNS = [c for c in EVENT_COLUMNS if c not in ("event_id", "received_at")]
 
@@ -26,38 +22,25 @@ def read_event_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
     return reader.parquet(landing_dir)
 
 
-def _versioned_write(df: DataFrame, path: str, version: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(version).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 class EventDedupStore:
     """Tables of one dedup stream: first-copy arrival per event id, and the emitted rows.
 
-    Both are partitioned by micro-batch id and written with dynamic partition
-    overwrite, so a replayed batch rewrites exactly its own output and the
-    result is exactly once.
+    Both are versioned tables keyed by micro-batch id: a replayed batch
+    publishes a new version of its own id, which replaces the earlier
+    attempt for readers, so the result is exactly once.
     """
 
     SEEN_SCHEMA = "event_id string, first_us bigint, batch_id bigint"
 
     def __init__(self, spark: SparkSession, base_dir: str, members: DataFrame, delay_seconds: int):
         self.spark = spark
-        self.seen = f"{base_dir}/seen"
-        self.sink = f"{base_dir}/sink"
+        self.seen = VersionedTable(spark, f"{base_dir}/seen", self.SEEN_SCHEMA, key="batch_id")
+        self.sink = VersionedTable(spark, f"{base_dir}/sink", ENRICHED_SCHEMA + ", batch_id bigint", key="batch_id")
         self.delay_us = delay_seconds * 1_000_000
         self.countries = broadcast_if_small(member_countries(members), MAX_BROADCAST_USERS)
 
     def _prior(self, batch_id: int, oldest_us: int) -> DataFrame:
-        try:
-            seen = self.spark.read.schema(self.SEEN_SCHEMA).parquet(self.seen)
-        except Exception:
-            return self.spark.createDataFrame([], "event_id string, first_us bigint")
+        seen = self.seen.read()
         # Entries older than two delays before this batch have expired; the
         # filter reaches the parquet scan and skips old files' row groups.
         live = seen.where((F.col("batch_id") < batch_id) & (F.col("first_us") >= oldest_us - 2 * self.delay_us))
@@ -85,11 +68,12 @@ class EventDedupStore:
         late_rows = rows.join(firsts.select("event_id", "f"), "event_id").where(F.col("_t") - F.col("f") > self.delay_us).select(*EVENT_COLUMNS)
         emitted = first_rows.unionByName(late_rows)
         enriched = emitted.join(self.countries, "user_id", "left").select(*EVENT_COLUMNS, "member_country")
-        _versioned_write(enriched, self.sink, batch_id)
-        _versioned_write(firsts.where("new_first").select("event_id", F.col("f").alias("first_us")), self.seen, batch_id)
+        batch_col = F.lit(batch_id).cast("bigint").alias("batch_id")
+        self.sink.publish(enriched.select("*", batch_col))
+        self.seen.publish(firsts.where("new_first").select("event_id", F.col("f").alias("first_us"), batch_col))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(ENRICHED_SCHEMA + ", batch_id bigint").parquet(self.sink).drop("batch_id")
+        return self.sink.read().drop("batch_id")
 
 
 def stream_dedup_enrich_events(
@@ -125,10 +109,7 @@ def stream_dedup_enrich_events(
         .start()
     )
     query.awaitTermination()
-    try:
-        return store.result()
-    except Exception:
-        return spark.createDataFrame([], ENRICHED_SCHEMA)
+    return store.result()
 
 
 def event_metrics_stream(events: DataFrame, lateness: str = "10 minutes") -> DataFrame:

@@ -3,8 +3,8 @@
 Each micro-batch of landed pages yields cards and detail texts; cards of
 postings never seen before are stored once a description is known, and the
 rest wait in a pending table for a later batch. The state, the detail texts
-and the pending cards are versioned by batch id with dynamic partition
-overwrite, so a replayed batch rewrites exactly its own version.
+and the pending cards are versioned tables keyed by batch id, so a replayed
+batch publishes a new version of its own id and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from conflux.functions.picks import first_per_key
 from conflux.operators import postings as ops
+from conflux.tables import VersionedTable
 
 
 PAGE_SCHEMA = (
@@ -26,23 +27,12 @@ PENDING_SCHEMA = "job_id string, title string, company string, link string, page
 DETAIL_SCHEMA = "page_id bigint, job_id string, fetched_at timestamp, description string, version bigint"
 
 
-def _write_version(df: DataFrame, path: str, version: int) -> None:
-    (
-        df.withColumn("version", F.lit(version).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(path)
-    )
-
-
-def _version(spark: SparkSession, path: str, schema: str, version: int) -> DataFrame:
-    """One version of a versioned table; the filter prunes every other partition."""
-    return spark.read.schema(schema).parquet(path).where(F.col("version") == F.lit(version).cast("bigint")).drop("version")
+def _at(df: DataFrame, version: int) -> DataFrame:
+    return df.withColumn("version", F.lit(version).cast("bigint"))
 
 
 def _previous(batch_id: int) -> int:
-    # Every batch writes its own version, and the prior state is version -1.
+    # Every batch publishes its own version, and the prior state is version -1.
     return batch_id - 1 if batch_id > 0 else -1
 
 
@@ -51,35 +41,29 @@ class PostingStreamStore:
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
-        self.state = os.path.join(base_dir, "state")
-        self.pending = os.path.join(base_dir, "pending")
-        self.details = os.path.join(base_dir, "details")
+        self.state = VersionedTable(spark, os.path.join(base_dir, "state"), ops.STATE_SCHEMA + ", version bigint", key="version")
+        self.pending = VersionedTable(spark, os.path.join(base_dir, "pending"), PENDING_SCHEMA, key="version")
+        self.details = VersionedTable(spark, os.path.join(base_dir, "details"), DETAIL_SCHEMA, key="version")
         self.checkpoint = os.path.join(base_dir, "checkpoint")
-        self.sink = os.path.join(base_dir, "batches")
 
     def initialise(self, initial_state: DataFrame) -> None:
-        """Write the prior state as version -1 unless the store already exists."""
-        try:
-            self.spark.read.text(os.path.join(self.state, "_SUCCESS")).limit(1).collect()
-        except Exception:
-            _write_version(initial_state.select(*ops.STATE_COLUMNS), self.state, -1)
-            empty_pending = self.spark.createDataFrame([], PENDING_SCHEMA).drop("version")
-            _write_version(empty_pending, self.pending, -1)
-            _write_version(self.spark.createDataFrame([], DETAIL_SCHEMA).drop("version"), self.details, -1)
+        """Publish the prior state as version -1 unless the store already exists."""
+        if not self.state.exists():
+            self.state.publish(_at(initial_state.select(*ops.STATE_COLUMNS), -1))
 
     def current_state(self) -> DataFrame:
-        versions = self.spark.read.schema(ops.STATE_SCHEMA + ", version bigint").parquet(self.state)
-        latest = versions.agg(F.max("version")).first()[0]
-        return _version(self.spark, self.state, ops.STATE_SCHEMA + ", version bigint", latest)
+        states = self.state.read()
+        latest = states.agg(F.max("version")).first()[0]
+        return states.where(F.col("version") == F.lit(latest)).drop("version")
 
-    def process(self, pages: DataFrame, batch_id: int) -> DataFrame:
-        """Fold one batch of pages into the store; returns a one-row summary of the batch."""
+    def process(self, pages: DataFrame, batch_id: int) -> None:
+        """Fold one batch of pages into the store."""
         spark = self.spark
-        prior = _version(spark, self.state, ops.STATE_SCHEMA + ", version bigint", _previous(batch_id))
-        waiting = _version(spark, self.pending, PENDING_SCHEMA, _previous(batch_id))
+        prior = self.state.read_key(_previous(batch_id)).drop("version")
+        waiting = self.pending.read_key(_previous(batch_id)).drop("version")
 
-        _write_version(ops.extract_main_text(pages), self.details, batch_id)
-        details = spark.read.schema(DETAIL_SCHEMA).parquet(self.details).where(F.col("version") <= batch_id).drop("version")
+        self.details.publish(_at(ops.extract_main_text(pages), batch_id))
+        details = self.details.read().where(F.col("version") <= batch_id).drop("version")
 
         cards = ops.extract_cards(pages, ops.usable_search_pages(pages)).join(
             pages.select("page_id", F.col("fetched_at").alias("page_fetched_at")), "page_id"
@@ -92,9 +76,8 @@ class PostingStreamStore:
         still_waiting = candidates.join(stored.select("job_id"), "job_id", "left_anti")
         run_ts = pages.agg(F.max("fetched_at")).first()[0]
         new_state = ops.upsert_postings(prior, stored, run_ts) if run_ts is not None else prior
-        _write_version(new_state, self.state, batch_id)
-        _write_version(still_waiting, self.pending, batch_id)
-        return spark.createDataFrame([(batch_id,)], "batch_id bigint")
+        self.state.publish(_at(new_state, batch_id))
+        self.pending.publish(_at(still_waiting, batch_id))
 
 
 def stream_postings_ingest(spark: SparkSession, landing_dir: str, initial_state: DataFrame, base_dir: str, files_per_batch: int | None = 1) -> DataFrame:

@@ -1,0 +1,99 @@
+"""Tables that are replaced by publishing new versions, never by deleting files.
+
+A write goes to a fresh ``publish_id=<id>`` folder and is committed by appending
+one line to the table's ``_manifest`` (an append-only JSON log). Readers use
+the latest committed version, or, for a table replaced by key (months, slugs,
+micro-batch ids), the latest committed version of each key. A crashed write
+leaves an uncommitted folder that no reader sees; a rerun simply publishes
+again. Old versions stay until an operator removes them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+MANIFEST_SCHEMA = "publish_id string, committed_at timestamp, key_column string, keys array<string>"
+
+
+class VersionedTable:
+    """A parquet table at ``path`` replaced as a whole (``key=None``) or per value of ``key``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+
+    @property
+    def manifest(self) -> str:
+        return os.path.join(self.path, "_manifest")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest)
+        except AnalysisException:
+            return None
+
+    def exists(self) -> bool:
+        log = self._log()
+        return log is not None and log.limit(1).count() > 0
+
+    def publish(self, df: DataFrame) -> str:
+        """Write ``df`` as a new version and commit it; returns the version id."""
+        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        target = os.path.join(self.path, f"publish_id={version}")
+        writer = df.write.mode("errorifexists")
+        if self.key:
+            writer = writer.partitionBy(self.key)
+        writer.parquet(target)
+        keys = None
+        if self.key:
+            # Distinct key values written by this version (months, slugs, batch ids).
+            written = self.spark.read.schema(df.schema).parquet(target)
+            keys = [str(r[0]) if r[0] is not None else None for r in written.select(self.key).distinct().collect()]
+        entry = self.spark.createDataFrame(
+            [(version, dt.datetime.now(dt.timezone.utc), self.key, keys)], MANIFEST_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").json(self.manifest)
+        return version
+
+    def current(self) -> list[tuple[str | None, str]]:
+        """The committed (key value, publish id) pairs readers use; one pair per key value."""
+        log = self._log()
+        if log is None:
+            return []
+        if not self.key:
+            latest = log.orderBy(F.desc("committed_at"), F.desc("publish_id")).select("publish_id").limit(1).collect()
+            return [(None, latest[0][0])] if latest else []
+        per_key = log.select("publish_id", "committed_at", F.explode_outer("keys").alias("k"))
+        current = per_key.groupBy("k").agg(F.max_by("publish_id", F.struct("committed_at", "publish_id")).alias("publish_id"))
+        return [(r.k, r.publish_id) for r in current.collect()]
+
+    def read(self) -> DataFrame:
+        """The current rows: the latest committed version (per key value when keyed).
+
+        The manifest is resolved when this is called, so the returned frame
+        reads fixed, immutable version folders: a snapshot that later
+        publishes do not change.
+        """
+        pairs = self.current()
+        if not pairs:
+            return self.spark.createDataFrame([], self.schema)
+        if not self.key:
+            return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, f"publish_id={pairs[0][1]}"))
+        folders = [os.path.join(self.path, f"publish_id={p}") for p in sorted({p for _, p in pairs})]
+        rows = self.spark.read.option("basePath", self.path).schema(f"{self.schema}, publish_id string").parquet(*folders)
+        # One (key, version) row per key value: bounded by the number of partitions.
+        keep = F.broadcast(self.spark.createDataFrame(pairs, "_k string, _p string"))
+        cond = (rows["publish_id"] == keep["_p"]) & rows[self.key].cast("string").eqNullSafe(keep["_k"])
+        return rows.join(keep, cond, "left_semi").drop("publish_id")
+
+    def read_key(self, value) -> DataFrame:
+        """Rows of one key value; the filter prunes every other key's folders."""
+        return self.read().where(F.col(self.key) == F.lit(value))

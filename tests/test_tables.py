@@ -1,0 +1,29 @@
+"""Versioned tables: replace whole or by key, never delete, snapshots stay fixed."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from conflux.tables import VersionedTable
+
+
+def test_keyed_replacement_keeps_other_keys_and_old_files(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "t"), "a int, m string", key="m")
+    assert t.read().count() == 0 and not t.exists()
+    t.publish(spark.createDataFrame([(1, "x"), (2, "y"), (3, None)], "a int, m string"))
+    before = t.read()
+    t.publish(spark.createDataFrame([(10, "x")], "a int, m string"))
+    after = t.read()
+    assert sorted(map(tuple, after.collect()), key=repr) == [(10, "x"), (2, "y"), (3, None)]
+    # The earlier snapshot is unchanged, and its files are still there.
+    assert sorted(map(tuple, before.collect()), key=repr) == [(1, "x"), (2, "y"), (3, None)]
+    assert len([d for d in os.listdir(tmp_path / "t") if d.startswith("publish_id=")]) == 2
+    assert [r.a for r in t.read_key("y").collect()] == [2]
+    assert before.join(after, "a", "left_anti").count() == 1
+
+
+def test_whole_table_replacement(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "w"), "a int")
+    t.publish(spark.createDataFrame([(1,), (2,)], "a int"))
+    t.publish(spark.createDataFrame([(3,)], "a int").where(F.col("a") > 0))
+    assert [r.a for r in t.read().collect()] == [3] and t.exists()
