@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 
 from conflux.session import shared_dir
 
+# Storage layout of the tables below; a new layout gets new folders, so state
+# written by an older layout (stream checkpoints, logs) is never mixed in.
+LAYOUT = "v2"
+
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Where the table ``name`` derived from the landing folder ``root`` is kept.
@@ -17,4 +21,4 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     same table, and two landing folders never share one.
     """
     digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "tables", name, digest)
+    return os.path.join(shared_dir(spark), "tables", LAYOUT, name, digest)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.operators import identity, standings, telemetry
+from conflux.plans.paths import LAYOUT
 from conflux.session import materialize, new_output_dir, shared_dir
 from conflux.sinks import write_csv
 from conflux.sources.tables import read_table
@@ -102,7 +103,7 @@ def land_replies(replies: DataFrame, path: str) -> DataFrame:
 def run_log_path(spark: SparkSession, root: str) -> str:
     """The run log kept for one landing folder, under the shared folder."""
     digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "run_log", digest)
+    return os.path.join(shared_dir(spark), "run_log", LAYOUT, digest)
 
 
 def standings_etl(spark: SparkSession, root: str, run_ts=None, expected: int = 20, output_dir: str | None = None, log_path: str | None = None) -> DataFrame:

@@ -69,8 +69,8 @@ class EventDedupStore:
         emitted = first_rows.unionByName(late_rows)
         enriched = emitted.join(self.countries, "user_id", "left").select(*EVENT_COLUMNS, "member_country")
         batch_col = F.lit(batch_id).cast("bigint").alias("batch_id")
-        self.sink.publish(enriched.select("*", batch_col))
-        self.seen.publish(firsts.where("new_first").select("event_id", F.col("f").alias("first_us"), batch_col))
+        self.sink.publish(enriched.select("*", batch_col), keys=[batch_id])
+        self.seen.publish(firsts.where("new_first").select("event_id", F.col("f").alias("first_us"), batch_col), keys=[batch_id])
 
     def result(self) -> DataFrame:
         return self.sink.read().drop("batch_id")

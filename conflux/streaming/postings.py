@@ -49,7 +49,7 @@ class PostingStreamStore:
     def initialise(self, initial_state: DataFrame) -> None:
         """Publish the prior state as version -1 unless the store already exists."""
         if not self.state.exists():
-            self.state.publish(_at(initial_state.select(*ops.STATE_COLUMNS), -1))
+            self.state.publish(_at(initial_state.select(*ops.STATE_COLUMNS), -1), keys=[-1])
 
     def current_state(self) -> DataFrame:
         states = self.state.read()
@@ -62,7 +62,7 @@ class PostingStreamStore:
         prior = self.state.read_key(_previous(batch_id)).drop("version")
         waiting = self.pending.read_key(_previous(batch_id)).drop("version")
 
-        self.details.publish(_at(ops.extract_main_text(pages), batch_id))
+        self.details.publish(_at(ops.extract_main_text(pages), batch_id), keys=[batch_id])
         details = self.details.read().where(F.col("version") <= batch_id).drop("version")
 
         cards = ops.extract_cards(pages, ops.usable_search_pages(pages)).join(
@@ -76,8 +76,8 @@ class PostingStreamStore:
         still_waiting = candidates.join(stored.select("job_id"), "job_id", "left_anti")
         run_ts = pages.agg(F.max("fetched_at")).first()[0]
         new_state = ops.upsert_postings(prior, stored, run_ts) if run_ts is not None else prior
-        self.state.publish(_at(new_state, batch_id))
-        self.pending.publish(_at(still_waiting, batch_id))
+        self.state.publish(_at(new_state, batch_id), keys=[batch_id])
+        self.pending.publish(_at(still_waiting, batch_id), keys=[batch_id])
 
 
 def stream_postings_ingest(spark: SparkSession, landing_dir: str, initial_state: DataFrame, base_dir: str, files_per_batch: int | None = 1) -> DataFrame:

@@ -44,16 +44,22 @@ class VersionedTable:
         log = self._log()
         return log is not None and log.limit(1).count() > 0
 
-    def publish(self, df: DataFrame) -> str:
-        """Write ``df`` as a new version and commit it; returns the version id."""
+    def publish(self, df: DataFrame, keys: list | None = None) -> str:
+        """Write ``df`` as a new version and commit it; returns the version id.
+
+        For a keyed table, ``keys`` may name the key values ``df`` holds when
+        the caller knows them (e.g. one micro-batch id); otherwise they are
+        read back from the written files.
+        """
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         target = os.path.join(self.path, f"publish_id={version}")
         writer = df.write.mode("errorifexists")
         if self.key:
             writer = writer.partitionBy(self.key)
         writer.parquet(target)
-        keys = None
-        if self.key:
+        if self.key and keys is not None:
+            keys = [str(k) if k is not None else None for k in keys]
+        elif self.key:
             # Distinct key values written by this version (months, slugs, batch ids).
             written = self.spark.read.schema(df.schema).parquet(target)
             keys = [str(r[0]) if r[0] is not None else None for r in written.select(self.key).distinct().collect()]
