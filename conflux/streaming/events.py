@@ -61,6 +61,8 @@ class EventDedupStore:
             F.when(F.col("first_us").isNull() | (F.col("e.t") - F.col("first_us") > 2 * self.delay_us), F.lit(True)).otherwise(F.lit(False)).alias("new_first"),
             F.col("first_us"),
         ).withColumn("f", F.when(F.col("new_first"), F.col("t0")).otherwise(F.col("first_us")))
+        # Used by both publishes below; computed once per micro-batch.
+        firsts = firsts.persist()
         # The earliest copy of a newly seen event comes from the aggregate itself,
         # so identical copies still give one row; later copies past the delay
         # are emitted again, each as its own row.
@@ -71,6 +73,7 @@ class EventDedupStore:
         batch_col = F.lit(batch_id).cast("bigint").alias("batch_id")
         self.sink.publish(enriched.select("*", batch_col), keys=[batch_id])
         self.seen.publish(firsts.where("new_first").select("event_id", F.col("f").alias("first_us"), batch_col), keys=[batch_id])
+        firsts.unpersist()
 
     def result(self) -> DataFrame:
         return self.sink.read().drop("batch_id")

@@ -69,7 +69,8 @@ class PostingStreamStore:
             pages.select("page_id", F.col("fetched_at").alias("page_fetched_at")), "page_id"
         )
         fresh = cards.join(prior.select("job_id"), "job_id", "left_anti").select("job_id", "title", "company", "link", "page_fetched_at", "page_id", "card_pos")
-        candidates = fresh.unionByName(waiting).join(prior.select("job_id"), "job_id", "left_anti")
+        # Cards are parsed once per micro-batch and feed both the state and the pending table.
+        candidates = fresh.unionByName(waiting).join(prior.select("job_id"), "job_id", "left_anti").persist()
         desc = ops.latest_descriptions(details).select("job_id", "description").where(F.length("description") > 0)
         matched = candidates.join(desc, "job_id")
         stored = first_per_key(matched, ["job_id"], ["page_fetched_at", "page_id", "card_pos"]).select("job_id", "title", "company", "link", "description")
@@ -78,6 +79,7 @@ class PostingStreamStore:
         new_state = ops.upsert_postings(prior, stored, run_ts) if run_ts is not None else prior
         self.state.publish(_at(new_state, batch_id), keys=[batch_id])
         self.pending.publish(_at(still_waiting, batch_id), keys=[batch_id])
+        candidates.unpersist()
 
 
 def stream_postings_ingest(spark: SparkSession, landing_dir: str, initial_state: DataFrame, base_dir: str, files_per_batch: int | None = 1) -> DataFrame:
