@@ -11,6 +11,7 @@ quotes AS (
 ),
 dates AS (SELECT DISTINCT TRY_CAST(json_extract_string(body, '$.from') AS DATE) AS date FROM quotes)
 SELECT CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER) AS date_id, date,
-       year(date) AS year, quarter(date) AS quarter, month(date) AS month, day(date) AS day,
-       dayofweek(date) + 1 AS day_of_week, dayofweek(date) IN (0, 6) AS is_weekend
+       CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
+       CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day,
+       CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week, dayofweek(date) IN (0, 6) AS is_weekend
 FROM dates WHERE date IS NOT NULL
