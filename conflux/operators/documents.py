@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from conflux.functions.sizing import broadcast_if_small
 from conflux.functions.text import capitalize, strip_ws
 
 # Vocabulary searched in descriptions, in the order tags are reported.
@@ -100,71 +101,129 @@ class Section:
     bullets: bool = False
 
 
+# Plans of more distinct master documents than this are joined without a broadcast.
+MAX_BROADCAST_PLANS = 10_000
+
+# Default section markers (line prefixes) of a CV-style master document.
 DEFAULT_SECTIONS = [
     Section("## Profile Summary", "## Technical Skills", "summary"),
     Section("### **Data Engineer", "### **BI Developer", "bullets", bullets=True),
 ]
 
 
-def rewrite_sections(docs: DataFrame, key: str = "doc_id", text: str = "text", sections: list[Section] = DEFAULT_SECTIONS) -> DataFrame:
-    """Replace marked sections of each document row with that row's content columns.
+def _section_plans(texts: DataFrame, sections: list[Section]) -> DataFrame:
+    """The rewrite plan of each distinct master text: (_mid, plan) with plan an ordered segment array.
 
-    Start lines are kept and followed by the content; lines are dropped until
-    any end marker, which is kept (a missing end drops up to the next marker
-    or the end). While dropping, one blank line is kept when the last output
-    line is not blank. Lines are processed as rows: split with
-    ``posexplode``, flagged with windows over each document, regrouped in
-    line order, so no document is handled outside Spark.
+    Segment kinds: 0 emit the line; 1 a section start (emit the line, then
+    that section's content); 2 the first dropped blank line of a section
+    (emit '' when the injected block does not end blank). Dropped lines
+    have no segment. Only distinct masters are exploded, however many rows
+    share them.
     """
-    content_cols = [s.content for s in sections]
-    lines = docs.select(key, *content_cols, F.posexplode(F.split(F.col(text), "\n")).alias("idx", "line"))
-    w = Window.partitionBy(key).orderBy("idx")
-
+    lines = texts.select("_mid", F.posexplode(F.split(F.col("_text"), "\n")).alias("idx", "line"))
+    w = Window.partitionBy("_mid").orderBy("idx")
     start_kind = F.lit(None).cast("int")
     for i, s in reversed(list(enumerate(sections))):
         start_kind = F.when(F.col("line").startswith(s.start), F.lit(i)).otherwise(start_kind)
     is_end = F.lit(False)
     for s in sections:
         is_end = is_end | F.col("line").startswith(s.end)
-    marker = F.when(start_kind.isNotNull(), 1).when(is_end, 0)
-
-    def injected(i: int, s: Section) -> Column:
-        if s.bullets:
-            items = F.transform(F.coalesce(F.col(s.content), F.array().cast("array<string>")), lambda b: F.concat(F.lit("* "), b))
-            nxt = F.when(F.col("next_line").isNotNull(), F.array("next_line")).otherwise(F.array().cast("array<string>"))
-            return F.concat(F.array("line"), nxt, items)
-        return F.array("line", F.col(s.content))
-
     flagged = lines.select(
         "*",
-        start_kind.alias("start_kind"),
-        marker.alias("marker"),
+        start_kind.alias("sec"),
+        F.when(start_kind.isNotNull(), 1).when(is_end, 0).alias("marker"),
         F.lead("line").over(w).alias("next_line"),
     )
-    out_lines = F.lit(None).cast("array<string>")
-    for i, s in reversed(list(enumerate(sections))):
-        out_lines = F.when(F.col("start_kind") == i, injected(i, s)).otherwise(out_lines)
-    with_out = flagged.withColumn("injected", out_lines)
-    # Whether the injected block ends with a non-blank line, carried to the lines of its region.
-    tail_blank = F.when(F.col("injected").isNotNull(), F.coalesce(strip_ws(F.element_at("injected", -1)) == "", F.lit(True)))
-    region = with_out.select(
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    region = flagged.select(
         "*",
-        F.last("marker", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_marker"),
-        F.last(F.when(F.col("injected").isNotNull(), F.col("idx")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("region"),
-        F.last(tail_blank, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("tail_blank"),
+        F.last("marker", ignorenulls=True).over(before).alias("prev_marker"),
+        F.last(F.when(F.col("sec").isNotNull(), F.struct("idx", "sec", "line", "next_line")), ignorenulls=True).over(upto).alias("start"),
     )
     skipped = F.col("marker").isNull() & (F.coalesce(F.col("prev_marker"), F.lit(0)) == 1)
     blank = strip_ws(F.col("line")) == ""
-    first_blank = F.min(F.when(skipped & blank, F.col("idx"))).over(Window.partitionBy(key, "region"))
-    emitted = (
-        F.when(F.col("injected").isNotNull(), F.col("injected"))
-        .when(skipped & blank & (F.col("idx") == first_blank) & ~F.coalesce(F.col("tail_blank"), F.lit(False)), F.array(F.lit("")))
-        .when(skipped, F.array().cast("array<string>"))
-        .otherwise(F.array("line"))
+    first_blank = F.min(F.when(skipped & blank, F.col("idx"))).over(Window.partitionBy("_mid", F.col("start.idx")))
+    kind = F.when(F.col("sec").isNotNull(), 1).when(skipped & blank & (F.col("idx") == first_blank), 2).when(~skipped, 0)
+    seg = F.struct(
+        F.col("idx"),
+        kind.alias("kind"),
+        F.when(kind == 2, F.col("start.line")).otherwise(F.col("line")).alias("line"),
+        F.when(kind == 2, F.col("start.sec")).otherwise(F.col("sec")).alias("sec"),
+        F.when(kind == 2, F.col("start.next_line")).otherwise(F.col("next_line")).alias("next_line"),
     )
-    per_line = region.select(key, "idx", emitted.alias("out"))
-    grouped = per_line.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("idx", "out"))).alias("parts"))
-    return grouped.select(key, F.array_join(F.flatten(F.transform("parts", lambda p: p["out"])), "\n").alias(text))
+    segs = region.select("_mid", seg.alias("seg")).where(F.col("seg.kind").isNotNull())
+    return segs.groupBy("_mid").agg(F.array_sort(F.collect_list("seg")).alias("plan"))
+
+
+def _injected(seg: Column, sections: list[Section]) -> Column:
+    """Lines a section start emits after itself, for the current row's content."""
+    out = F.array().cast("array<string>")
+    for i, s in reversed(list(enumerate(sections))):
+        if s.bullets:
+            items = F.transform(F.coalesce(F.col(s.content), F.array().cast("array<string>")), lambda b: F.concat(F.lit("* "), b))
+            nxt = F.when(seg["next_line"].isNotNull(), F.array(seg["next_line"])).otherwise(F.array().cast("array<string>"))
+            block = F.concat(nxt, items)
+        else:
+            block = F.array(F.col(s.content))
+        out = F.when(seg["sec"] == i, block).otherwise(out)
+    return out
+
+
+def _emit(seg: Column, sections: list[Section]) -> Column:
+    block = F.concat(F.array(seg["line"]), _injected(seg, sections))
+    tail_filled = F.coalesce(strip_ws(F.element_at(block, -1)) != "", F.lit(False))
+    return (
+        F.when(seg["kind"] == 0, F.array(seg["line"]))
+        .when(seg["kind"] == 1, block)
+        .when(tail_filled, F.array(F.lit("")))
+        .otherwise(F.array().cast("array<string>"))
+    )
+
+
+def _assemble(plan: Column, sections: list[Section]) -> Column:
+    return F.array_join(F.flatten(F.transform(plan, lambda seg: _emit(seg, sections))), "\n")
+
+
+def rewrite_sections(docs: DataFrame, key: str = "doc_id", text: str = "text", sections: list[Section] = DEFAULT_SECTIONS) -> DataFrame:
+    """Replace marked sections of each document row with that row's content columns.
+
+    Start lines are kept and followed by the content; lines are dropped until
+    any end marker, which is kept (a missing end drops up to the next marker
+    or the end). While dropping, one blank line is kept when the last output
+    line is not blank. The line rules run once per distinct document text
+    (``posexplode`` and windows); each row is then assembled from its text's
+    plan in one projection, so rows sharing a text never shuffle its lines.
+    """
+    with_id = docs.withColumn("_mid", F.sha2(F.col(text), 256))
+    plans = _section_plans(with_id.select("_mid", F.col(text).alias("_text")).distinct(), sections)
+    rows = with_id.join(broadcast_if_small(plans, MAX_BROADCAST_PLANS), "_mid", "left")
+    assembled = _assemble(F.coalesce(F.col("plan"), F.array()), sections)
+    return rows.select(key, F.when(F.col(text).isNotNull(), assembled).alias(text))
+
+
+def rewrite_with_master(rows: DataFrame, master: str, sections: list[Section] = DEFAULT_SECTIONS, name: str = "document") -> DataFrame:
+    """Add ``name``: one ``master`` document rewritten for each row from the row's content columns.
+
+    The master's plan is computed once with Spark and inlined as a literal
+    (its size is that of the master document, whatever the number of rows),
+    so each row is assembled by a projection: no join, shuffle or window
+    over the rows.
+    """
+    spark = rows.sparkSession
+    master_df = spark.createDataFrame([(master,)], "_text string").withColumn("_mid", F.lit(0))
+    segments = _section_plans(master_df, sections).first()["plan"]
+    plan = F.array(*[
+        F.struct(
+            F.lit(seg["idx"]).cast("int").alias("idx"),
+            F.lit(seg["kind"]).cast("int").alias("kind"),
+            F.lit(seg["line"]).cast("string").alias("line"),
+            F.lit(seg["sec"]).cast("int").alias("sec"),
+            F.lit(seg["next_line"]).cast("string").alias("next_line"),
+        )
+        for seg in segments
+    ])
+    return rows.select("*", _assemble(plan, sections).alias(name))
 
 
 def hyphen_slug(name: Column) -> Column:

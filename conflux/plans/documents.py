@@ -94,8 +94,8 @@ def write_documents(spark: SparkSession, root: str, target: str | None = None) -
 
 def rewrite_documents(postings: DataFrame, master: str, sections: list[ops.Section] = ops.DEFAULT_SECTIONS) -> DataFrame:
     """Each posting's rewritten copy of the ``master`` Markdown document (summary and bullets from the templates)."""
-    rows = rendered(postings).select("job_id", F.lit(master).alias("text"), "summary", "bullets")
-    return ops.rewrite_sections(rows, key="job_id", text="text", sections=sections).withColumnRenamed("text", "document")
+    rows = rendered(postings).select("job_id", "summary", "bullets")
+    return ops.rewrite_with_master(rows, master, sections=sections).select("job_id", "document")
 
 
 def tailor_documents(postings: DataFrame, replies: DataFrame, master: str, target: str, sections: list[ops.Section] = ops.DEFAULT_SECTIONS) -> DataFrame:
@@ -114,9 +114,9 @@ def tailor_documents(postings: DataFrame, replies: DataFrame, master: str, targe
         F.coalesce("outreach_message", "outreach").alias("outreach"),
         F.when(F.col("reply_id").isNotNull(), "model").otherwise("rules").alias("source"),
     )
-    docs = ops.rewrite_sections(merged.select("job_id", F.lit(master).alias("text"), "summary", "bullets"), key="job_id", text="text", sections=sections)
-    out = merged.join(docs, "job_id").join(postings.select("job_id", "updated_at"), "job_id").select(
-        ops.underscore_slug(F.coalesce(F.col("company"), F.lit(""))).alias("slug"), "job_id", "company", F.col("text").alias("document"), "outreach", "source", "updated_at"
+    documents = ops.rewrite_with_master(merged.join(postings.select("job_id", "updated_at"), "job_id"), master, sections=sections)
+    out = documents.select(
+        ops.underscore_slug(F.coalesce(F.col("company"), F.lit(""))).alias("slug"), "job_id", "company", "document", "outreach", "source", "updated_at"
     )
     latest = latest_per_key(out, ["slug"], ["updated_at", "job_id"]).drop("updated_at")
     table = VersionedTable(latest.sparkSession, target, TAILORED_SCHEMA, key="slug")

@@ -86,3 +86,13 @@ def test_scan_bundle_and_overlay(spark):
     assert out["b.py"] == (b"print(2)", "patch") and out["new/n.py"] == (b"n", "patch")
     assert out["img.png"][1] == "base" and out["big.txt"][1] == "base"
     assert not any(p in out for p in ("../out.py", "/abs.py", "a/../b.py", ".env", "environment/x.py", "z.py"))
+
+
+def test_single_master_rewrite_matches_line_model(spark):
+    sections = [documents.Section("## Summary", "## Skills", "summary"), documents.Section("### Job A", "### Job B", "bullets", bullets=True)]
+    rows = spark.createDataFrame([(1, "NEW", ["b1"]), (2, "", []), (3, "x\\ny", None)], "doc_id int, summary string, bullets array<string>")
+    for master in MASTERS:
+        got = {r.doc_id: r.document for r in documents.rewrite_with_master(rows, master, sections=sections).collect()}
+        assert got[1] == _rewrite_lines(master, "NEW", ["b1"])
+        assert got[2] == _rewrite_lines(master, "", [])
+        assert got[3] == _rewrite_lines(master, "x\\ny", [])
