@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "conflux", **conf:
     return builder.getOrCreate()
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
@@ -38,11 +41,14 @@ def shared_dir(spark: SparkSession) -> str:
     reach). Only when the session names none, as in local tests, a fresh local
     folder is made and registered as the checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="conflux-")
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        return path.rstrip("/")
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_DIRS:
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="conflux-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_DIRS[app])
+    return _LOCAL_DIRS[app]
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
