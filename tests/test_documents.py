@@ -96,3 +96,28 @@ def test_single_master_rewrite_matches_line_model(spark):
         assert got[1] == _rewrite_lines(master, "NEW", ["b1"])
         assert got[2] == _rewrite_lines(master, "", [])
         assert got[3] == _rewrite_lines(master, "x\\ny", [])
+
+
+def test_scan_and_bundle_match_brute_force_on_the_table(spark):
+    import os
+    import re
+
+    from conftest import data_root
+
+    root = data_root()
+    rows = spark.read.parquet(f"{root}/corpus_files.parquet").collect()
+    ignore = re.compile("|".join(corpus.IGNORE_PATTERNS))
+
+    def keep(path, length):
+        name = path.rsplit("/", 1)[-1]
+        ext = os.path.splitext(name)[1].lower()
+        return not ignore.search(path) and ext in corpus.TEXT_EXTENSIONS and length <= corpus.MAX_FILE_BYTES
+
+    expected = {r.file_id: bytes(r.content).decode("utf-8", "replace") for r in rows if keep(r.path, r.length)}
+    scanned = corpus.scan_corpus(spark.read.parquet(f"{root}/corpus_files.parquet"))
+    assert {r.file_id: r.text for r in scanned.collect()} == expected
+    by_corpus = {}
+    for r in sorted((r for r in rows if r.file_id in expected), key=lambda r: r.path.encode()):
+        by_corpus.setdefault(r.corpus_id, []).append(f"\n--- START FILE: {r.path} ---\n{expected[r.file_id]}\n--- END FILE: {r.path} ---\n")
+    bundles = {r.corpus_id: (r.file_count, r.bundle) for r in corpus.bundle_documents(scanned).collect()}
+    assert bundles == {c: (len(parts), "".join(parts)) for c, parts in by_corpus.items()}

@@ -86,3 +86,40 @@ def test_extract_cards_keeps_only_cards_with_ids(spark):
     pages = spark.createDataFrame([(1, 1, "search", "t", 0, "u", T0, 200, PAGE)], "page_id bigint, crawl_id bigint, kind string, term string, page_no int, url string, fetched_at timestamp, http_status int, html string")
     cards = ops.extract_cards(pages, ops.usable_search_pages(pages)).collect()
     assert [(c.card_pos, c.job_id, c.link) for c in cards] == [(1, "77", "https://j.test/jobs/view/a-b-77")]
+
+
+def test_attach_and_upsert_match_brute_force(spark):
+    from conftest import data_root
+
+    root = data_root()
+    pages = spark.read.parquet(f"{root}/crawl_pages.parquet")
+    state = spark.read.parquet(f"{root}/posting_state.parquet").select(*ops.STATE_COLUMNS)
+    cards = ops.extract_cards(pages, ops.usable_search_pages(pages))
+    texts = ops.extract_main_text(pages)
+    c = cards.toPandas().merge(pages.select("page_id", "fetched_at").toPandas(), on="page_id")
+    t = texts.toPandas()
+    latest = t.dropna(subset=["job_id"]).sort_values(["fetched_at", "page_id"]).groupby("job_id").tail(1)
+    desc = dict(zip(latest["job_id"], latest["description"]))
+    c["description"] = c["job_id"].map(desc)
+    c = c[c["description"].fillna("").str.len() > 0].sort_values(["fetched_at", "page_id", "card_pos"])
+    first = c.groupby("job_id").head(1)
+    known = {r.job_id for r in state.select("job_id").collect()}
+    new_only = first[~first["job_id"].isin(known)]
+    got = {r.job_id: (r.title, r.company, r.link, r.description) for r in ops.attach_details(ops.new_cards(cards, state), pages, texts).collect()}
+    assert got == {r.job_id: (r.title, r.company, r.link, r.description) for r in new_only.itertuples()}
+
+    merged = {r.job_id: r for r in ops.upsert_postings(state, ops.attach_details(cards, pages, texts), T1).collect()}
+    before = {r.job_id: r for r in state.collect()}
+    batch = {r.job_id: r for r in first.itertuples()}
+    assert set(merged) == set(before) | set(batch)
+    for job_id, row in merged.items():
+        if job_id in batch:
+            b = batch[job_id]
+            assert (row.title, row.company, row.link, row.description, row.updated_at) == (b.title, b.company, b.link, b.description, T1)
+            if job_id in before:
+                old = before[job_id]
+                assert (row.status, row.match_score, row.created_at) == (old.status, old.match_score, old.created_at)
+            else:
+                assert row.status == "scraped" and row.created_at == T1
+        else:
+            assert row == before[job_id]
