@@ -123,3 +123,28 @@ def test_attach_and_upsert_match_brute_force(spark):
                 assert row.status == "scraped" and row.created_at == T1
         else:
             assert row == before[job_id]
+
+
+def test_key_urls_match_an_independent_extraction(spark):
+    import html
+    import re
+
+    from conftest import data_root
+
+    pages = spark.read.parquet(f"{data_root()}/crawl_pages.parquet")
+    anchor = re.compile(r"<a\s([^>]*)>", re.IGNORECASE | re.DOTALL)
+    attr = re.compile(r'([a-zA-Z_:-]+)\s*=\s*(?:"([^"]*)"|\'([^\']*)\')')
+    wanted = {"base-card__full-link", "base-search-card__title-link"}
+    hrefs = set()
+    for r in pages.where("kind = 'search' AND html IS NOT NULL").select("html").collect():
+        for m in anchor.finditer(r.html):
+            attrs = {k.lower(): (a if a is not None else b) for k, a, b in attr.findall(m.group(1))}
+            if set(attrs.get("class", "").split()) & wanted and "href" in attrs:
+                hrefs.add(html.unescape(attrs["href"]))
+
+    def job_id(href):
+        m = re.search(r"/view/.*?([0-9]+)", href, re.DOTALL) or re.search(r"currentJobId=([0-9]+)", href)
+        return m.group(1) if m else None
+
+    got = {r.href: (r.clean_link, r.job_id) for r in ops.key_urls(pages).collect()}
+    assert got == {h: (h.split("?", 1)[0], job_id(h)) for h in hrefs}
