@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # CSV as a pandas-style export: header, NULL and '' both written empty, values
-# not trimmed, quotes doubled rather than backslash-escaped, quoting only when needed.
+# not trimmed, quotes doubled rather than backslash-escaped, quoting only when
+# needed, timestamps as UTC whole seconds whatever the session time zone.
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "",
@@ -14,6 +15,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "timeZone": "UTC",
 }
 
 
