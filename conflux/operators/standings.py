@@ -195,8 +195,8 @@ def chosen_replies(flagged: DataFrame, endpoint: str) -> DataFrame:
 def conformed_standings(flagged: DataFrame, aliases: DataFrame, run_ts) -> DataFrame:
     """One conformed row per surviving standings row of each batch (see module doc).
 
-    Dedup and join share the batch and ``name_key``, so after the first
-    shuffle the left join can reuse the same partitioning.
+    Batches match null-safely, so a batch without a league or season still
+    joins its own teams.
     """
     standings_chosen = chosen_replies(flagged, "standings").select("reply_id", *BATCH)
     teams_chosen = chosen_replies(flagged, "teams").select("reply_id", *BATCH)
@@ -206,9 +206,11 @@ def conformed_standings(flagged: DataFrame, aliases: DataFrame, run_ts) -> DataF
     standings = first_per_key(standings, ["reply_id", "name_key"], ["pos"])
 
     teams = team_rows(flagged, aliases).join(teams_chosen.select("reply_id", "provider"), "reply_id")
-    teams = first_per_key(teams, ["reply_id", "name_key"], ["pos"]).select(*BATCH, "name_key", *TEAM_COLUMNS).drop("team_name")
-
-    joined = standings.join(teams, [*BATCH, "name_key"], "left")
+    teams = first_per_key(teams, ["reply_id", "name_key"], ["pos"]).select(
+        *[F.col(c).alias(f"t_{c}") for c in (*BATCH, "name_key")], *[c for c in TEAM_COLUMNS if c != "team_name"]
+    )
+    cond = [standings[c].eqNullSafe(teams[f"t_{c}"]) for c in (*BATCH, "name_key")]
+    joined = standings.join(teams, cond, "left")
     return joined.select(
         "provider",
         "run_id",

@@ -115,3 +115,13 @@ def test_landing_round_trip_is_exact(spark, tmp_path):
     ).select(*jobs.REPLY_COLUMNS)
     landed = jobs.land_replies(replies, str(tmp_path / "landed"))
     assert landed.exceptAll(replies).count() == 0 and replies.exceptAll(landed).count() == 0
+
+
+def test_batches_without_league_still_join_their_teams(spark):
+    rows = [
+        (1, 1, "sports_a", "teams", None, 2024, T, 1, 200, 10, None, json.dumps(_a_teams((5, "Solo", {"name": "S", "city": "C"})))),
+        (2, 1, "sports_a", "standings", None, 2024, T, 1, 200, 10, None, json.dumps(_a_table((1, "Solo", 3, 1, 0, 0), extra_group=False))),
+    ]
+    flagged = standings.split_error_payloads(spark.createDataFrame(rows, COLUMNS))
+    out = standings.conformed_standings(flagged, _aliases(spark), T).collect()
+    assert [(r.team_id, r.stadium_name, r.league_id) for r in out] == [("5", "S", None)]
