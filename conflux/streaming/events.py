@@ -38,9 +38,11 @@ class EventDedupStore:
         self.sink = VersionedTable(spark, f"{base_dir}/sink", ENRICHED_SCHEMA + ", batch_id bigint", key="batch_id")
         self.delay_us = delay_seconds * 1_000_000
         self.countries = broadcast_if_small(member_countries(members), MAX_BROADCAST_USERS)
+        # This store is the only writer of its tables, so it tracks their current versions itself.
+        self.seen_pairs = dict(self.seen.current())
 
     def _prior(self, batch_id: int, oldest_us: int) -> DataFrame:
-        seen = self.seen.read()
+        seen = self.seen.read(list(self.seen_pairs.items()))
         # Entries older than two delays before this batch have expired; the
         # filter reaches the parquet scan and skips old files' row groups.
         live = seen.where((F.col("batch_id") < batch_id) & (F.col("first_us") >= oldest_us - 2 * self.delay_us))
@@ -72,7 +74,8 @@ class EventDedupStore:
         enriched = emitted.join(self.countries, "user_id", "left").select(*EVENT_COLUMNS, "member_country")
         batch_col = F.lit(batch_id).cast("bigint").alias("batch_id")
         self.sink.publish(enriched.select("*", batch_col), keys=[batch_id])
-        self.seen.publish(firsts.where("new_first").select("event_id", F.col("f").alias("first_us"), batch_col), keys=[batch_id])
+        version = self.seen.publish(firsts.where("new_first").select("event_id", F.col("f").alias("first_us"), batch_col), keys=[batch_id])
+        self.seen_pairs[str(batch_id)] = version
         firsts.unpersist()
 
     def result(self) -> DataFrame:

@@ -50,6 +50,17 @@ class PostingStreamStore:
         """Publish the prior state as version -1 unless the store already exists."""
         if not self.state.exists():
             self.state.publish(_at(initial_state.select(*ops.STATE_COLUMNS), -1), keys=[-1])
+        # This store is the only writer of its tables, so it tracks their current versions itself.
+        self.pairs = {name: dict(table.current()) for name, table in (("state", self.state), ("pending", self.pending), ("details", self.details))}
+
+    def _read(self, name: str, table: VersionedTable, key=None) -> DataFrame:
+        pairs = self.pairs[name]
+        if key is not None:
+            pairs = {k: v for k, v in pairs.items() if k == str(key)}
+        return table.read(list(pairs.items()))
+
+    def _publish(self, name: str, table: VersionedTable, df: DataFrame, version: int) -> None:
+        self.pairs[name][str(version)] = table.publish(_at(df, version), keys=[version])
 
     def current_state(self) -> DataFrame:
         states = self.state.read()
@@ -59,11 +70,11 @@ class PostingStreamStore:
     def process(self, pages: DataFrame, batch_id: int) -> None:
         """Fold one batch of pages into the store."""
         spark = self.spark
-        prior = self.state.read_key(_previous(batch_id)).drop("version")
-        waiting = self.pending.read_key(_previous(batch_id)).drop("version")
+        prior = self._read("state", self.state, _previous(batch_id)).drop("version")
+        waiting = self._read("pending", self.pending, _previous(batch_id)).drop("version")
 
-        self.details.publish(_at(ops.extract_main_text(pages), batch_id), keys=[batch_id])
-        details = self.details.read().where(F.col("version") <= batch_id).drop("version")
+        self._publish("details", self.details, ops.extract_main_text(pages), batch_id)
+        details = self._read("details", self.details).where(F.col("version") <= batch_id).drop("version")
 
         cards = ops.extract_cards(pages, ops.usable_search_pages(pages)).join(
             pages.select("page_id", F.col("fetched_at").alias("page_fetched_at")), "page_id"
@@ -77,8 +88,8 @@ class PostingStreamStore:
         still_waiting = candidates.join(stored.select("job_id"), "job_id", "left_anti")
         run_ts = pages.agg(F.max("fetched_at")).first()[0]
         new_state = ops.upsert_postings(prior, stored, run_ts) if run_ts is not None else prior
-        self.state.publish(_at(new_state, batch_id), keys=[batch_id])
-        self.pending.publish(_at(still_waiting, batch_id), keys=[batch_id])
+        self._publish("state", self.state, new_state, batch_id)
+        self._publish("pending", self.pending, still_waiting, batch_id)
         candidates.unpersist()
 
 

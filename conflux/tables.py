@@ -81,14 +81,15 @@ class VersionedTable:
         current = per_key.groupBy("k").agg(F.max_by("publish_id", F.struct("committed_at", "publish_id")).alias("publish_id"))
         return [(r.k, r.publish_id) for r in current.collect()]
 
-    def read(self) -> DataFrame:
+    def read(self, pairs: list[tuple[str | None, str]] | None = None) -> DataFrame:
         """The current rows: the latest committed version (per key value when keyed).
 
         The manifest is resolved when this is called, so the returned frame
         reads fixed, immutable version folders: a snapshot that later
-        publishes do not change.
+        publishes do not change. A sole writer that tracks its own
+        (key, version) pairs may pass them to skip reading the manifest.
         """
-        pairs = self.current()
+        pairs = self.current() if pairs is None else pairs
         if not pairs:
             return self.spark.createDataFrame([], self.schema)
         if not self.key:
