@@ -21,3 +21,14 @@ def test_approx_visitors_within_error_bounds(spark):
         assert err <= 0.10
         within5 += err <= 0.05
     assert within5 >= 0.95 * len(rows)
+
+
+def test_sketch_visitors_are_close(spark):
+    from conflux.operators import events as ops
+
+    events = spark.read.parquet(f"{data_root('sf0.01')}/web_events.parquet")
+    exact = {(r.day, r.page_url): r.visitors for r in ops.approx_daily_visitors(events).collect()}
+    sketch = {(r.day, r.page_url): r.visitors for r in ops.approx_daily_visitors(events, method="sketch").collect()}
+    assert set(exact) == set(sketch)
+    close = sum(abs(sketch[k] - v) <= max(1, 0.1 * v) for k, v in exact.items())
+    assert close >= 0.98 * len(exact)
