@@ -86,9 +86,9 @@ def latest_documents(replies: DataFrame) -> DataFrame:
 
 def write_documents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store each outreach document under its slug, replacing an earlier one; return the stored rows."""
-    table = VersionedTable(spark, target or table_path(spark, root, "outreach_documents"), DOCUMENT_SCHEMA, key="slug")
+    table = VersionedTable(spark, target or table_path(spark, root, "outreach_documents"), DOCUMENT_SCHEMA, key="slug", layout="merged")
     docs = latest_documents(read_table(spark, root, "model_replies"))
-    table.publish(docs.repartition("slug"))
+    table.publish(docs)
     return table.read().join(docs.select("slug"), "slug", "left_semi").select("slug", "reply_id", "company_name", "outreach_message", "tailored_summary")
 
 
@@ -119,6 +119,6 @@ def tailor_documents(postings: DataFrame, replies: DataFrame, master: str, targe
         ops.underscore_slug(F.coalesce(F.col("company"), F.lit(""))).alias("slug"), "job_id", "company", "document", "outreach", "source", "updated_at"
     )
     latest = latest_per_key(out, ["slug"], ["updated_at", "job_id"]).drop("updated_at")
-    table = VersionedTable(latest.sparkSession, target, TAILORED_SCHEMA, key="slug")
-    table.publish(latest.repartition("slug"))
+    table = VersionedTable(latest.sparkSession, target, TAILORED_SCHEMA, key="slug", layout="merged")
+    table.publish(latest)
     return table.read().join(latest.select("slug"), "slug", "left_semi").select("slug", "job_id", "company", "document", "outreach", "source")

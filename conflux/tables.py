@@ -22,13 +22,24 @@ MANIFEST_SCHEMA = "publish_id string, committed_at timestamp, key_column string,
 
 
 class VersionedTable:
-    """A parquet table at ``path`` replaced as a whole (``key=None``) or per value of ``key``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str | None = None):
+    """A parquet table at ``path`` replaced as a whole (``key=None``) or per value of ``key``.
+
+    Keyed tables come in two layouts. ``partitioned`` (default) stores one
+    folder per key value, so reading one key prunes the rest (months,
+    micro-batches, corpora). ``merged`` stores each version as one complete
+    snapshot: a publish keeps the earlier rows of other keys and replaces the
+    rows of the keys it writes, with a join rather than folders, which suits
+    keys counted in millions (company slugs).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str | None = None, layout: str = "partitioned"):
+        if layout not in ("partitioned", "merged"):
+            raise ValueError(f"layout must be 'partitioned' or 'merged', not {layout!r}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
+        self.merged = bool(key) and layout == "merged"
 
     @property
     def manifest(self) -> str:
@@ -53,6 +64,13 @@ class VersionedTable:
         """
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         target = os.path.join(self.path, f"publish_id={version}")
+        if self.merged:
+            # Earlier rows of keys this publish does not write, plus the new rows.
+            earlier = self.read().join(df.select(self.key).distinct(), self.key, "left_anti")
+            df = earlier.unionByName(df.select(*earlier.columns))
+            df.write.mode("errorifexists").parquet(target)
+            self._commit(version, None)
+            return version
         writer = df.write.mode("errorifexists")
         if self.key:
             writer = writer.partitionBy(self.key)
@@ -63,18 +81,19 @@ class VersionedTable:
             # Distinct key values written by this version (months, slugs, batch ids).
             written = self.spark.read.schema(df.schema).parquet(target)
             keys = [str(r[0]) if r[0] is not None else None for r in written.select(self.key).distinct().collect()]
-        entry = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc), self.key, keys)], MANIFEST_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").json(self.manifest)
+        self._commit(version, keys)
         return version
 
+    def _commit(self, version: str, keys: list | None) -> None:
+        entry = self.spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc), self.key, keys)], MANIFEST_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(self.manifest)
+
     def current(self) -> list[tuple[str | None, str]]:
         """The committed (key value, publish id) pairs readers use; one pair per key value."""
         log = self._log()
         if log is None:
             return []
-        if not self.key:
+        if not self.key or self.merged:
             latest = log.orderBy(F.desc("committed_at"), F.desc("publish_id")).select("publish_id").limit(1).collect()
             return [(None, latest[0][0])] if latest else []
         per_key = log.select("publish_id", "committed_at", F.explode_outer("keys").alias("k"))
@@ -92,7 +111,7 @@ class VersionedTable:
         pairs = self.current() if pairs is None else pairs
         if not pairs:
             return self.spark.createDataFrame([], self.schema)
-        if not self.key:
+        if not self.key or self.merged:
             return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, f"publish_id={pairs[0][1]}"))
         folders = [os.path.join(self.path, f"publish_id={p}") for p in sorted({p for _, p in pairs})]
         rows = self.spark.read.option("basePath", self.path).schema(f"{self.schema}, publish_id string").parquet(*folders)

@@ -27,3 +27,15 @@ def test_whole_table_replacement(spark, tmp_path):
     t.publish(spark.createDataFrame([(1,), (2,)], "a int"))
     t.publish(spark.createDataFrame([(3,)], "a int").where(F.col("a") > 0))
     assert [r.a for r in t.read().collect()] == [3] and t.exists()
+
+
+def test_merged_layout_replaces_rows_of_written_keys(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "m"), "s string, v int", key="s", layout="merged")
+    t.publish(spark.createDataFrame([("a", 1), ("b", 2)], "s string, v int"))
+    first = t.read()
+    t.publish(spark.createDataFrame([("b", 20), ("c", 3)], "s string, v int"))
+    assert sorted(map(tuple, t.read().collect())) == [("a", 1), ("b", 20), ("c", 3)]
+    assert sorted(map(tuple, first.collect())) == [("a", 1), ("b", 2)]
+    assert [d for d in os.listdir(tmp_path / "m") if d.startswith("publish_id=")] and not any(
+        d.startswith("s=") for p in os.listdir(tmp_path / "m") if p.startswith("publish_id=") for d in os.listdir(tmp_path / "m" / p)
+    )
