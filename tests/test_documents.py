@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 
 from conflux.operators import corpus, documents
 
@@ -98,13 +100,14 @@ def test_single_master_rewrite_matches_line_model(spark):
         assert got[3] == _rewrite_lines(master, "x\\ny", [])
 
 
-def test_scan_and_bundle_match_brute_force_on_the_table(spark):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scan_and_bundle_match_brute_force_on_the_table(spark, folder):
     import os
     import re
 
     from conftest import data_root
 
-    root = data_root()
+    root = data_root(folder)
     rows = spark.read.parquet(f"{root}/corpus_files.parquet").collect()
     ignore = re.compile("|".join(corpus.IGNORE_PATTERNS))
 

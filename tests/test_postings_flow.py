@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conflux.functions import html as H
@@ -88,10 +90,11 @@ def test_extract_cards_keeps_only_cards_with_ids(spark):
     assert [(c.card_pos, c.job_id, c.link) for c in cards] == [(1, "77", "https://j.test/jobs/view/a-b-77")]
 
 
-def test_attach_and_upsert_match_brute_force(spark):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_attach_and_upsert_match_brute_force(spark, folder):
     from conftest import data_root
 
-    root = data_root()
+    root = data_root(folder)
     pages = spark.read.parquet(f"{root}/crawl_pages.parquet")
     state = spark.read.parquet(f"{root}/posting_state.parquet").select(*ops.STATE_COLUMNS)
     cards = ops.extract_cards(pages, ops.usable_search_pages(pages))
@@ -125,13 +128,14 @@ def test_attach_and_upsert_match_brute_force(spark):
             assert row == before[job_id]
 
 
-def test_key_urls_match_an_independent_extraction(spark):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_key_urls_match_an_independent_extraction(spark, folder):
     import html
     import re
 
     from conftest import data_root
 
-    pages = spark.read.parquet(f"{data_root()}/crawl_pages.parquet")
+    pages = spark.read.parquet(f"{data_root(folder)}/crawl_pages.parquet")
     anchor = re.compile(r"<a\s([^>]*)>", re.IGNORECASE | re.DOTALL)
     attr = re.compile(r'([a-zA-Z_:-]+)\s*=\s*(?:"([^"]*)"|\'([^\']*)\')')
     wanted = {"base-card__full-link", "base-search-card__title-link"}
