@@ -68,3 +68,15 @@ def test_alert_delivery_is_not_repeated_on_rerun(spark, tmp_path):
     first = postings.deliver_alerts(spark, data_root(), outbox=outbox)
     again = postings.deliver_alerts(spark, data_root(), outbox=outbox)
     assert first.count() == again.count() == again.select("job_id").distinct().count()
+
+
+def test_incomplete_prices_are_written_apart_and_complete_rows_are_the_priced_report(spark, tmp_path):
+    out = str(tmp_path / "split")
+    rows = fx.split_incomplete_prices(spark, data_root(), output_dir=out)
+    schema = "date date, ticker string, price_type string, ticker_currency string, price double, currency string, exchange_rate double, currency_price double"
+    complete = read_csv(spark, os.path.join(out, "complete"), schema)
+    incomplete = read_csv(spark, os.path.join(out, "incomplete"), schema)
+    # The report keeps rows whose price is null; those are the only report rows not complete.
+    report = fx.report(spark, data_root()).where("price IS NOT NULL")
+    assert complete.exceptAll(report).count() == 0 and report.exceptAll(complete).count() == 0
+    assert incomplete.count() == rows.where("NOT complete").count() > 0
