@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
-import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,21 +78,14 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Steps that run Python inside tasks (``mapInPandas``) refer to functions
-    of this package; the package is zipped into the shared folder and added
-    with ``addPyFile`` so every executor can import it.
+    Steps that run Python inside tasks refer to functions of this package. The
+    package is zipped on the driver's own disk and handed to Spark, which sends
+    it to every executor.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), "pyfiles", f"conflux-{uuid.uuid4().hex[:8]}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(target)
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="conflux-"), "conflux"), "zip", os.path.dirname(package), os.path.basename(package))
+    spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
