@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from conflux.llm.batches import map_texts
 from conflux.llm.spans_hash import SpanHashes, mix
@@ -218,7 +219,8 @@ def repeated_spans(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _identified(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", "text", F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")).alias("document"))
+    """Adds the key ``__document``: rows that repeat an id with another text are other documents."""
+    return documents.withColumn("__document", F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")))
 
 
 def _without(text: str | None, spans: list[dict] | None) -> tuple[bytes, int, int]:
@@ -236,26 +238,27 @@ def _without(text: str | None, spans: list[dict] | None) -> tuple[bytes, int, in
     return b"".join(kept), removed, runs
 
 
-def _with_spans(documents: DataFrame, width: int) -> DataFrame:
-    identified = _identified(documents)
-    spans = repeated_spans(identified, width).groupBy("document").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return identified.join(spans, "document", "left")
-
-
 def _map_removed(documents: DataFrame, width: int, make_row, outputs: str) -> DataFrame:
-    joined = _with_spans(documents, width).select("doc_id", "text", "spans")
-    schema = joined.select("doc_id").schema
+    """The columns of ``documents`` without ``text``, and ``outputs`` made from what is left of each text."""
+    identified = _identified(documents)
+    spans = repeated_spans(identified.select("doc_id", "text", F.col("__document").alias("document")), width)
+    found = spans.groupBy(F.col("document").alias("__document")).agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
+    joined = identified.join(found, "__document", "left")
+    others = [c for c in documents.columns if c != "text"]
+    schema = documents.select(*others).schema
     for field in outputs.split(", "):
         schema = schema.add(*field.split(" "))
+    arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [make_row(*_without(text, spans)) for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True)]
-            columns = [pa.array(c) for c in zip(*rows, strict=True)]
+            texts, spans = (batch.column(c).to_pylist() for c in (batch.num_columns - 2, batch.num_columns - 1))
+            rows = [make_row(*_without(text, found)) for text, found in zip(texts, spans, strict=True)]
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=schema.names)
+                columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), list(arrow)[len(others) :], strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], schema=arrow)
 
-    return joined.mapInArrow(run, schema)
+    return joined.select(*others, "text", "__spans").mapInArrow(run, schema)
 
 
 def repeated_text_report(documents: DataFrame, width: int = 400) -> DataFrame:
@@ -273,12 +276,14 @@ def repeated_text_report(documents: DataFrame, width: int = 400) -> DataFrame:
     def row(kept, removed, runs):
         return len(kept) + removed, removed, runs, sha256(kept).hexdigest()
 
-    return _map_removed(documents, width, row, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return _map_removed(documents.select("doc_id", "text"), width, row, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def without_repeated_text(documents: DataFrame, width: int = 400) -> DataFrame:
-    """doc_id and text with the repeated passages taken out; null texts become empty.
+    """The same rows and columns with the repeated passages taken out of ``text``.
 
-    A character that a passage covers only in part goes with it.
+    Null texts become empty. A character that a passage covers only in part goes
+    with it.
     """
-    return _map_removed(documents, width, lambda kept, removed, runs: (kept.decode("utf-8", "ignore"),), "text string")
+    clean = _map_removed(documents, width, lambda kept, removed, runs: (kept.decode("utf-8", "ignore"),), "text string")
+    return clean.select(*documents.columns)
