@@ -56,14 +56,25 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "outputs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+# Shuffle files of a finished write are of no more use; this lets Spark drop
+# them at once instead of when the driver next collects its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as parquet at a new ``path`` and read it back.
 
     Used where a result feeds several sinks or a long plan: it is computed
     once, the lineage is cut, and a lost executor only re-reads files.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
