@@ -18,6 +18,7 @@ FILTERS, WIDTH, HIDDEN = 16, 4, 8
 STEP = 32  # bytes
 CHUNK = 4 * STEP
 STRIDE = 3 * STEP
+BLOCK = 65536  # bytes that the filters pass over at once
 
 
 class ByteQualityModel:
@@ -84,9 +85,15 @@ class ByteQualityModel:
         data = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
         chunks = np.array([1 + max(0, -(-(len(d) - CHUNK) // STRIDE)) for d in data])
         blocks = (chunks - 1) * 3 + 4
-        # A text fills whole blocks; blanks after it reach no filter that starts in another text.
         joined = np.frombuffer(b"".join(d.ljust(int(b) * STEP) for d, b in zip(data, blocks, strict=True)) + b" " * (WIDTH - 1), np.uint8)
-        pooled = np.concatenate([self.responses(joined[i : i + 65536 + WIDTH - 1]).reshape(-1, STEP, FILTERS).max(axis=1) for i in range(0, len(joined) - WIDTH + 1, 65536)])
+        # Places from which a filter would reach into the next text do not count.
+        crossing = np.sort((np.cumsum(blocks)[:, None] * STEP - np.arange(1, WIDTH)).ravel())
+        pooled = []
+        for start in range(0, len(joined) - WIDTH + 1, BLOCK):
+            responses = self.responses(joined[start : start + BLOCK + WIDTH - 1])
+            responses[crossing[slice(*np.searchsorted(crossing, [start, start + BLOCK]))] - start] = -np.inf
+            pooled.append(responses.reshape(-1, STEP, FILTERS).max(axis=1))
+        pooled = np.concatenate(pooled)
         first_block = np.repeat(np.cumsum(blocks) - blocks, chunks)
         first_chunk = np.cumsum(chunks) - chunks
         at = first_block + 3 * (np.arange(chunks.sum()) - np.repeat(first_chunk, chunks))

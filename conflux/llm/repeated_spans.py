@@ -204,7 +204,11 @@ def counted_spans(tuples: DataFrame, width: int) -> DataFrame:
 def repeated_spans(documents: DataFrame, width: int) -> DataFrame:
     """(document, start, end) byte spans, overlapping, that cover every repeated window."""
     spark = documents.sparkSession
-    spans = materialize(spans_by_anchor(documents, width), new_output_dir(spark, "anchors"))
+    anchors = spans_by_anchor(documents, width)
+    repeated = anchors.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("anchor_hash")
+    repeated = materialize(repeated, new_output_dir(spark, "anchors"))
+    # Most anchors stand in one place only, so finding the others' spans anew is cheaper than storing all.
+    spans = materialize(anchors.join(repeated, "anchor_hash", "left_semi"), new_output_dir(spark, "anchored"))
     distinct = spans.groupBy("anchor_hash", "span_hash").agg(F.count(F.lit(1)).alias("uses"), F.min(F.struct("document", "first", "last", "anchor")).alias("one"))
     distinct = materialize(distinct, new_output_dir(spark, "spans"))
     whole = distinct.where("uses > 1").select("anchor_hash", "span_hash")
