@@ -8,10 +8,13 @@ time; all joins, dedup and state changes stay in Spark.
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 HIDDEN_TAGS = {"script", "style"}
+# A new list item or paragraph ends an open one, unless one of these lies between.
+ITEM_SCOPE = {"ul", "ol", "menu", "table", "#document"}
 
 
 class Node:
@@ -26,10 +29,12 @@ class Node:
 
     def iter(self):
         """Elements below this one, in document order."""
-        for child in self.children:
+        waiting = self.children[::-1]
+        while waiting:
+            child = waiting.pop()
             if isinstance(child, Node):
                 yield child
-                yield from child.iter()
+                waiting.extend(reversed(child.children))
 
     def find(self, tag: str, cls: str | None = None) -> "Node | None":
         for node in self.iter():
@@ -42,11 +47,13 @@ class Node:
 
     def strings(self):
         """Text nodes below this one, skipping scripts and styles (comments are never kept)."""
-        for child in self.children:
+        waiting = self.children[::-1]
+        while waiting:
+            child = waiting.pop()
             if isinstance(child, str):
                 yield child
             elif child.tag not in HIDDEN_TAGS:
-                yield from child.strings()
+                waiting.extend(reversed(child.children))
 
     def text(self, separator: str = "") -> str:
         return separator.join(self.strings())
@@ -57,22 +64,37 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document")
         self.stack = [self.root]
+        self.open = Counter()
+
+    def _close(self, index: int) -> None:
+        self.open.subtract(node.tag for node in self.stack[index:])
+        del self.stack[index:]
+
+    def _end_item(self) -> None:
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag in ITEM_SCOPE:
+                return
+            if self.stack[i].tag == "li":
+                return self._close(i)
 
     def handle_starttag(self, tag, attrs):
+        if tag == "li" and self.open["li"]:
+            self._end_item()
+        elif tag == "p" and self.stack[-1].tag == "p":
+            self._close(len(self.stack) - 1)
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
         self.stack[-1].children.append(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
         self.stack[-1].children.append(node)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        if self.open[tag] > 0:
+            self._close(next(i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i].tag == tag))
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)

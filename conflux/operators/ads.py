@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conflux.functions.sizing import broadcast_if_small
 
 # Hierarchy levels from the top, with the fact column holding each level's id.
 LEVELS = [
@@ -16,8 +15,6 @@ LEVELS = [
     ("ad_group", "ad_group_id"),
 ]
 ID_COLUMNS = [c for _, c in LEVELS]
-# Unit dimensions larger than this are joined without a broadcast hint.
-MAX_BROADCAST_UNITS = 2_000_000
 
 
 def unit_names(units: DataFrame) -> DataFrame:
@@ -28,10 +25,10 @@ def unit_names(units: DataFrame) -> DataFrame:
 def flatten_ad_hierarchy(facts: DataFrame, units: DataFrame) -> DataFrame:
     """Each ad row with the names of its ad group, campaign, portfolio, sub-account and account.
 
-    The unit dimension is reduced to one name per unit and broadcast after a
-    size check, so the fact table is joined five times without a shuffle.
+    The unit dimension is reduced to one name per unit; Spark broadcasts each
+    level when it is small.
     """
-    names = broadcast_if_small(unit_names(units), MAX_BROADCAST_UNITS)
+    names = unit_names(units)
     out = facts
     for level, id_col in LEVELS:
         lookup = names.where(F.col("level") == level).select(F.col("unit_id").alias(id_col), F.col("unit_name").alias(f"{level}_name"))
@@ -94,11 +91,8 @@ def check_ad_constraints(facts: DataFrame, units: DataFrame) -> DataFrame:
     dup_ads = facts.groupBy("ad_id").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("duplicate_ad"))
     dup_units = units.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("duplicate_unit"))
     groups = units.where(F.col("level") == "ad_group")
-    group_ids = broadcast_if_small(groups.select(F.col("unit_id").alias("ad_group_id")).distinct(), MAX_BROADCAST_UNITS)
-    ancestors = broadcast_if_small(
-        groups.select(F.col("unit_id").alias("ad_group_id"), *[F.col(c).alias(f"u_{c}") for c in ID_COLUMNS[:-1]]).distinct(),
-        MAX_BROADCAST_UNITS,
-    )
+    group_ids = groups.select(F.col("unit_id").alias("ad_group_id")).distinct()
+    ancestors = groups.select(F.col("unit_id").alias("ad_group_id"), *[F.col(c).alias(f"u_{c}") for c in ID_COLUMNS[:-1]]).distinct()
     orphan = facts.join(group_ids, "ad_group_id", "left_anti").agg(F.count(F.lit(1)).alias("orphan_ad_group"))
     existing = facts.join(group_ids, "ad_group_id", "left_semi")
     same = [existing["ad_group_id"] == ancestors["ad_group_id"]] + [existing[c].eqNullSafe(ancestors[f"u_{c}"]) for c in ID_COLUMNS[:-1]]

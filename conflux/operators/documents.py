@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from conflux.functions.sizing import broadcast_if_small
 from conflux.functions.text import capitalize, strip_ws
 
 # Vocabulary searched in descriptions, in the order tags are reported.
@@ -44,21 +43,12 @@ def classify_first_match(postings: DataFrame, rules: list[tuple[str, str]] = PAI
 
 
 # Text templates; %s placeholders are filled in the documented order.
-SUMMARY_TEMPLATE = (
-    "Data engineer with three to four years of experience building reliable pipelines and analytics models. "
-    "Works daily with %s to design, test and run automated data flows."
-)
+SUMMARY_TEMPLATE = "Open to roles that centre on %s."
 BULLET_TEMPLATES = [
-    "Built and ran batch data pipelines in Python and SQL, using %s to keep them reliable.",
-    "Modelled warehouse tables with tested, modular transformations.",
-    "Scheduled dependent jobs with an orchestrator and alerting on failures.",
-    "Packaged data applications in containers for local and production runs.",
-    "Worked with product and analytics teams to define metrics and dashboards.",
+    "Relevant tools: %s.",
+    "See the sections below for projects, dates and results.",
 ]
-OUTREACH_TEMPLATE = (
-    "Hello %s team, I saw the %s opening. I have three to four years of data engineering with %s "
-    "and would welcome a short conversation about %s"
-)
+OUTREACH_TEMPLATE = "To %s, about the position '%s': my document covers %s. A topic I would like to discuss: %s"
 TAILOR_PROMPT_TEMPLATE = (
     "Tailor a CV for the role below.\nCompany: %s\nTitle: %s\nDescription:\n%s\n\n"
     'Reply with a JSON object with keys company_name, extracted_keywords, top_tech_stack, '
@@ -67,7 +57,7 @@ TAILOR_PROMPT_TEMPLATE = (
 
 
 def render_templates(postings: DataFrame, top_tech: Column, pain_points: Column) -> DataFrame:
-    """Summary, five bullets, an outreach note and a model prompt per posting.
+    """Summary, bullets, an outreach note and a model prompt per posting.
 
     ``top_tech`` is an array column joined with ', '; ``pain_points`` a text
     column. Templates are module constants and can be replaced by callers.
@@ -101,16 +91,6 @@ class Section:
     bullets: bool = False
 
 
-# Plans of more distinct master documents than this are joined without a broadcast.
-MAX_BROADCAST_PLANS = 10_000
-
-# Default section markers (line prefixes) of a CV-style master document.
-DEFAULT_SECTIONS = [
-    Section("## Profile Summary", "## Technical Skills", "summary"),
-    Section("### **Data Engineer", "### **BI Developer", "bullets", bullets=True),
-]
-
-
 def _section_plans(texts: DataFrame, sections: list[Section]) -> DataFrame:
     """The rewrite plan of each distinct master text: (_mid, plan) with plan an ordered segment array.
 
@@ -185,7 +165,7 @@ def _assemble(plan: Column, sections: list[Section]) -> Column:
     return F.array_join(F.flatten(F.transform(plan, lambda seg: _emit(seg, sections))), "\n")
 
 
-def rewrite_sections(docs: DataFrame, key: str = "doc_id", text: str = "text", sections: list[Section] = DEFAULT_SECTIONS) -> DataFrame:
+def rewrite_sections(docs: DataFrame, sections: list[Section], key: str = "doc_id", text: str = "text") -> DataFrame:
     """Replace marked sections of each document row with that row's content columns.
 
     Start lines are kept and followed by the content; lines are dropped until
@@ -197,35 +177,11 @@ def rewrite_sections(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     """
     with_id = docs.withColumn("_mid", F.sha2(F.col(text), 256))
     plans = _section_plans(with_id.select("_mid", F.col(text).alias("_text")).distinct(), sections)
-    rows = with_id.join(broadcast_if_small(plans, MAX_BROADCAST_PLANS), "_mid", "left")
+    rows = with_id.join(plans, "_mid", "left")
     assembled = _assemble(F.coalesce(F.col("plan"), F.array()), sections)
     return rows.select(key, F.when(F.col(text).isNotNull(), assembled).alias(text))
 
 
-def rewrite_with_master(rows: DataFrame, master: str, sections: list[Section] = DEFAULT_SECTIONS, name: str = "document") -> DataFrame:
-    """Add ``name``: one ``master`` document rewritten for each row from the row's content columns.
-
-    The master's plan is computed once with Spark and inlined as a literal
-    (its size is that of the master document, whatever the number of rows),
-    so each row is assembled by a projection: no join, shuffle or window
-    over the rows.
-    """
-    spark = rows.sparkSession
-    master_df = spark.createDataFrame([(master,)], "_text string").withColumn("_mid", F.lit(0))
-    segments = _section_plans(master_df, sections).first()["plan"]
-    plan = F.array(*[
-        F.struct(
-            F.lit(seg["idx"]).cast("int").alias("idx"),
-            F.lit(seg["kind"]).cast("int").alias("kind"),
-            F.lit(seg["line"]).cast("string").alias("line"),
-            F.lit(seg["sec"]).cast("int").alias("sec"),
-            F.lit(seg["next_line"]).cast("string").alias("next_line"),
-        )
-        for seg in segments
-    ])
-    return rows.select("*", _assemble(plan, sections).alias(name))
-
-
 def hyphen_slug(name: Column) -> Column:
     """Lower-case; characters outside a-z, 0-9 and '-' become '-', runs collapse, ends trimmed."""
     s = F.regexp_replace(F.lower(name), r"[^a-z0-9-]", "-")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conflux.functions.sizing import broadcast_if_small
 from conflux.functions.text import strip_ws
 from conflux.functions.times import utc_date
 
@@ -18,9 +17,6 @@ EVENT_SCHEMA = (
     "device string, country string, props string, event_time timestamp, received_at timestamp"
 )
 ENRICHED_SCHEMA = EVENT_SCHEMA + ", member_country string"
-# Per-user lookups up to this many rows are broadcast; beyond it the join
-# shuffles and adaptive skew handling splits the hot users (e.g. a bot).
-MAX_BROADCAST_USERS = 5_000_000
 
 
 def dedup_events(events: DataFrame) -> DataFrame:
@@ -43,7 +39,7 @@ def member_countries(members: DataFrame) -> DataFrame:
 
 def enrich_events(events: DataFrame, members: DataFrame) -> DataFrame:
     """Attach ``member_country`` (null for anonymous or unknown users)."""
-    countries = broadcast_if_small(member_countries(members), MAX_BROADCAST_USERS)
+    countries = member_countries(members)
     return events.join(countries, "user_id", "left").select(*EVENT_COLUMNS, "member_country")
 
 

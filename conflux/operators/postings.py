@@ -222,7 +222,8 @@ def parse_tag_column(state: DataFrame) -> DataFrame:
     """``tags``: the JSON-text technology tags as an array of strings, or null when not valid."""
     v = F.try_parse_json("key_technologies")
     ok = F.coalesce(F.schema_of_variant(v).isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(False))
-    tags = F.when(ok, F.variant_get(v, "$", "array<string>"))
+    items = F.variant_get(v, "$", "array<string>")
+    tags = F.when(ok & ~F.exists(items, F.isnull), items)
     return state.select("job_id", tags.alias("tags"), F.col("key_technologies").alias("tags_raw"), tags.isNotNull().alias("tags_valid"))
 
 

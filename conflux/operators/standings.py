@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from conflux.functions.jsonish import empty_json, has_key, is_array, is_object
 from conflux.functions.numbers import coerce_int, digits_to_int
 from conflux.functions.picks import first_per_key, latest_per_key
-from conflux.functions.sizing import broadcast_if_small
 from conflux.functions.text import clean_key, title_case
 
 PROVIDERS = ("sports_a", "football_b")
@@ -148,10 +147,9 @@ def flatten_standings_flat(flagged: DataFrame) -> DataFrame:
 def with_name_key(df: DataFrame, aliases: DataFrame, name_col: str = "team_name") -> DataFrame:
     """Add ``name_key``: '' for a null or blank name, else the alias's canonical or the cleaned name.
 
-    One lookup only; chains are not followed. The alias table is a fixed
-    reference table, broadcast after a size check.
+    One lookup only; chains are not followed.
     """
-    lookup = broadcast_if_small(aliases.select(F.col("alias").alias("_cleaned"), F.col("canonical").alias("_canonical")))
+    lookup = aliases.select(F.col("alias").alias("_cleaned"), F.col("canonical").alias("_canonical"))
     cleaned = df.withColumn("_cleaned", clean_key(F.col(name_col)))
     joined = cleaned.join(lookup, "_cleaned", "left")
     key = F.when(F.col(name_col).isNull() | (F.length("_cleaned") == 0), F.lit("")).otherwise(F.coalesce("_canonical", "_cleaned"))

@@ -10,11 +10,17 @@ from conflux.operators import documents as ops
 from conflux.operators.postings import STATE_COLUMNS
 from conflux.operators.scoring import reply_text
 from conflux.plans.paths import table_path
+from conflux.session import materialize, new_output_dir
 from conflux.sources.tables import read_table
 from conflux.tables import VersionedTable
 
 DOCUMENT_SCHEMA = "reply_id bigint, company_name string, outreach_message string, tailored_summary string, slug string"
-TAILORED_SCHEMA = "job_id string, company string, document string, outreach string, source string, slug string"
+TAILORED_SCHEMA = "document_id bigint, slug string, job_id string, company string, document string, outreach string, source string, name string"
+# Where master documents take the summary, and the bullets of the current job.
+MASTER_SECTIONS = [
+    ops.Section("## About", "## Toolbox", "summary"),
+    ops.Section("### Now:", "### Before:", "bullets", bullets=True),
+]
 
 
 def _postings(spark: SparkSession, root: str) -> DataFrame:
@@ -92,20 +98,16 @@ def write_documents(spark: SparkSession, root: str, target: str | None = None) -
     return table.read().join(docs.select("slug"), "slug", "left_semi").select("slug", "reply_id", "company_name", "outreach_message", "tailored_summary")
 
 
-def rewrite_documents(postings: DataFrame, master: str, sections: list[ops.Section] = ops.DEFAULT_SECTIONS) -> DataFrame:
-    """Each posting's rewritten copy of the ``master`` Markdown document (summary and bullets from the templates)."""
-    rows = rendered(postings).select("job_id", "summary", "bullets")
-    return ops.rewrite_with_master(rows, master, sections=sections).select("job_id", "document")
+def _targets(spark: SparkSession, root: str) -> DataFrame:
+    """Each master document with its posting's summary, bullets and outreach note.
 
-
-def tailor_documents(postings: DataFrame, replies: DataFrame, master: str, target: str, sections: list[ops.Section] = ops.DEFAULT_SECTIONS) -> DataFrame:
-    """Per target posting: a tailored document and outreach note, stored under the company slug.
-
-    A usable tailoring reply for the posting supplies summary, bullets and
-    note; otherwise the rule templates do. The latest posting per slug wins.
+    The latest usable tailoring reply for the posting supplies them; otherwise
+    the templates do. Masters whose posting is missing or has no description
+    are left out.
     """
-    base = rendered(postings)
-    model = latest_per_key(tailor_replies(replies).withColumnRenamed("subject_id", "job_id").select("job_id", "requested_at", "reply_id", "tailored_summary", "bullets", "outreach_message"), ["job_id"], ["requested_at", "reply_id"])
+    base = rendered(_postings(spark, root))
+    replies = tailor_replies(read_table(spark, root, "model_replies")).withColumnRenamed("subject_id", "job_id")
+    model = latest_per_key(replies.select("job_id", "requested_at", "reply_id", "tailored_summary", "bullets", "outreach_message"), ["job_id"], ["requested_at", "reply_id"])
     merged = base.join(model, "job_id", "left").select(
         "job_id",
         "company",
@@ -114,11 +116,26 @@ def tailor_documents(postings: DataFrame, replies: DataFrame, master: str, targe
         F.coalesce("outreach_message", "outreach").alias("outreach"),
         F.when(F.col("reply_id").isNotNull(), "model").otherwise("rules").alias("source"),
     )
-    documents = ops.rewrite_with_master(merged.join(postings.select("job_id", "updated_at"), "job_id"), master, sections=sections)
-    out = documents.select(
-        ops.underscore_slug(F.coalesce(F.col("company"), F.lit(""))).alias("slug"), "job_id", "company", "document", "outreach", "source", "updated_at"
-    )
-    latest = latest_per_key(out, ["slug"], ["updated_at", "job_id"]).drop("updated_at")
-    table = VersionedTable(latest.sparkSession, target, TAILORED_SCHEMA, key="slug", layout="merged")
-    table.publish(latest)
-    return table.read().join(latest.select("slug"), "slug", "left_semi").select("slug", "job_id", "company", "document", "outreach", "source")
+    return read_table(spark, root, "master_documents").join(merged, "job_id")
+
+
+def rewrite_sections(spark: SparkSession, root: str, sections: list[ops.Section] = MASTER_SECTIONS) -> DataFrame:
+    """Each master document with its marked sections rewritten for its target posting."""
+    return ops.rewrite_sections(_targets(spark, root), sections, key="document_id", text="markdown")
+
+
+def tailor_documents(spark: SparkSession, root: str, target: str | None = None, sections: list[ops.Section] = MASTER_SECTIONS) -> DataFrame:
+    """Store one tailored document and outreach note per master document, replacing earlier ones.
+
+    Documents are named by company slug, job id and document id, so postings of
+    one company never replace each other.
+    """
+    rows = materialize(_targets(spark, root), new_output_dir(spark, "targets"))
+    rewritten = ops.rewrite_sections(rows, sections, key="document_id", text="markdown").withColumnRenamed("markdown", "document")
+    slug = ops.underscore_slug(F.coalesce("company", F.lit("")))
+    notes = rows.select("document_id", slug.alias("slug"), "job_id", "company", "outreach", "source")
+    named = notes.join(rewritten, "document_id").withColumn("name", F.concat_ws("-", "slug", "job_id", F.col("document_id").cast("string")))
+    table = VersionedTable(spark, target or table_path(spark, root, "tailored_documents"), TAILORED_SCHEMA, key="name", layout="merged")
+    stored = [f.split(" ")[0] for f in TAILORED_SCHEMA.split(", ")]
+    table.publish(named.select(*stored))
+    return table.read().join(named.select("name"), "name", "left_semi").select(*stored)

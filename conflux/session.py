@@ -39,13 +39,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir`` (a folder every executor can
     reach). Only when the session names none, as in local tests, a fresh local
-    folder is made and registered as the checkpoint folder.
+    folder is made and registered as the checkpoint folder. A cluster without
+    a checkpoint folder is an error, since no local folder is shared there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
     app = spark.sparkContext.applicationId
     if app not in _LOCAL_DIRS:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor reaches")
         _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="conflux-")
         spark.sparkContext.setCheckpointDir(_LOCAL_DIRS[app])
     return _LOCAL_DIRS[app]

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conflux.functions.sizing import broadcast_if_small
-from conflux.operators.events import ENRICHED_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, MAX_BROADCAST_USERS, member_countries
+from conflux.operators.events import ENRICHED_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, member_countries
 from conflux.tables import VersionedTable
 from conflux.streaming.runner import read_sink, run_available
 
@@ -27,25 +26,28 @@ class EventDedupStore:
 
     Both are versioned tables keyed by micro-batch id: a replayed batch
     publishes a new version of its own id, which replaces the earlier
-    attempt for readers, so the result is exactly once.
+    attempt for readers, so the result is exactly once. First copies are kept
+    for ever unless ``retention_seconds`` limits it; a copy that arrives later
+    than that starts a new event.
     """
 
     SEEN_SCHEMA = "event_id string, first_us bigint, batch_id bigint"
 
-    def __init__(self, spark: SparkSession, base_dir: str, members: DataFrame, delay_seconds: int):
+    def __init__(self, spark: SparkSession, base_dir: str, members: DataFrame, delay_seconds: int, retention_seconds: int | None = None):
         self.spark = spark
         self.seen = VersionedTable(spark, f"{base_dir}/seen", self.SEEN_SCHEMA, key="batch_id")
         self.sink = VersionedTable(spark, f"{base_dir}/sink", ENRICHED_SCHEMA + ", batch_id bigint", key="batch_id")
         self.delay_us = delay_seconds * 1_000_000
-        self.countries = broadcast_if_small(member_countries(members), MAX_BROADCAST_USERS)
+        self.retention_us = retention_seconds and retention_seconds * 1_000_000
+        self.countries = member_countries(members)
         # This store is the only writer of its tables, so it tracks their current versions itself.
         self.seen_pairs = dict(self.seen.current())
 
     def _prior(self, batch_id: int, oldest_us: int) -> DataFrame:
         seen = self.seen.read(list(self.seen_pairs.items()))
-        # Entries older than two delays before this batch have expired; the
-        # filter reaches the parquet scan and skips old files' row groups.
-        live = seen.where((F.col("batch_id") < batch_id) & (F.col("first_us") >= oldest_us - 2 * self.delay_us))
+        live = seen.where(F.col("batch_id") < batch_id)
+        if self.retention_us:  # the filter reaches the parquet scan and skips old files' row groups
+            live = live.where(F.col("first_us") >= oldest_us - self.retention_us)
         return live.groupBy("event_id").agg(F.max("first_us").alias("first_us"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +62,7 @@ class EventDedupStore:
             "event_id",
             F.col("e.o").alias("first_order"),
             F.col("e.t").alias("t0"),
-            F.when(F.col("first_us").isNull() | (F.col("e.t") - F.col("first_us") > 2 * self.delay_us), F.lit(True)).otherwise(F.lit(False)).alias("new_first"),
+            (F.col("first_us").isNull() | (F.col("e.t") - F.col("first_us") > self.retention_us if self.retention_us else F.lit(False))).alias("new_first"),
             F.col("first_us"),
         ).withColumn("f", F.when(F.col("new_first"), F.col("t0")).otherwise(F.col("first_us")))
         # Used by both publishes below; computed once per micro-batch.
@@ -89,6 +91,7 @@ def stream_dedup_enrich_events(
     base_dir: str,
     delay_seconds: int = 3 * 86400,
     files_per_batch: int | None = 1,
+    retention_seconds: int | None = None,
 ) -> DataFrame:
     """Drop copies of an event arriving within ``delay_seconds`` of its first copy; enrich with members.
 
@@ -100,7 +103,7 @@ def stream_dedup_enrich_events(
     native joins and aggregations; progress is checkpointed and outputs are
     written per batch id, so a restart neither loses nor repeats rows.
     """
-    store = EventDedupStore(spark, base_dir, members, delay_seconds)
+    store = EventDedupStore(spark, base_dir, members, delay_seconds, retention_seconds)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

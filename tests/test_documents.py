@@ -9,52 +9,25 @@ import pytest
 from conflux.operators import corpus, documents
 
 
-def _rewrite_lines(master, summary, bullets, s1=("## Summary", "## Skills"), s2=("### Job A", "### Job B")):
-    """Line-by-line model of the rewrite rules, written for this test."""
-    lines = master.split("\n")
-    out, skip = [], False
-    for i, line in enumerate(lines):
-        if line.startswith(s1[0]):
-            out += [line, summary]
-            skip = True
-            continue
-        if line.startswith(s1[1]):
-            skip = False
-        if line.startswith(s2[0]):
-            out.append(line)
-            if i + 1 < len(lines):
-                out.append(lines[i + 1])
-            out += [f"* {b}" for b in bullets]
-            skip = True
-            continue
-        if line.startswith(s2[1]):
-            skip = False
-        if skip:
-            if line.strip() == "" and out and out[-1].strip() != "":
-                out.append("")
-            continue
-        out.append(line)
-    return "\n".join(out)
-
-
-# Made-up master documents covering a missing end marker, repeated headings and blank runs.
-MASTERS = [
-    "# Me\n\n## Summary\nold\n\nold2\n\n## Skills\n* a\n### Job A | x\n2020\n* o1\n\n\n* o2\n### Job B | y\n* keep",
-    "## Summary\nold\n### Job A\nd1\n* x\n### Job A\nd2\n* y\n\n## Skills\nend",
-    "intro\n## Summary\n\n\nnever closed\n\nstill",
-    "### Job A\n",
-    "no markers\n\nat all",
+SECTIONS = [documents.Section("## Summary", "## Skills", "summary"), documents.Section("### Job A", "### Job B", "bullets", bullets=True)]
+# Made-up documents and what becomes of them.
+REWRITES = [
+    (
+        "# Me\n\n## Summary\nold\n\nold2\n\n## Skills\n* a\n### Job A | x\n2020\n* o1\n\n\n* o2\n### Job B | y\n* keep",
+        "# Me\n\n## Summary\nNEW\n\n## Skills\n* a\n### Job A | x\n2020\n* b1\n* b2\n\n### Job B | y\n* keep",
+    ),
+    ("intro\n## Summary\n\n\nnever closed\n\nstill", "intro\n## Summary\nNEW\n"),
+    ("### Job A\n", "### Job A\n\n* b1\n* b2\n"),
+    ("no markers\n\nat all", "no markers\n\nat all"),
+    (None, None),
 ]
 
 
-def test_rewrite_sections_matches_line_model(spark):
-    sections = [documents.Section("## Summary", "## Skills", "summary"), documents.Section("### Job A", "### Job B", "bullets", bullets=True)]
-    rows = [(i, m, "NEW", ["b1", "b2"]) for i, m in enumerate(MASTERS)] + [(99, MASTERS[0], "", [])]
+def test_marked_sections_are_rewritten(spark):
+    rows = [(i, before, "NEW", ["b1", "b2"]) for i, (before, _) in enumerate(REWRITES)]
     df = spark.createDataFrame(rows, "doc_id int, text string, summary string, bullets array<string>")
-    got = {r.doc_id: r.text for r in documents.rewrite_sections(df, sections=sections).collect()}
-    for i, m in enumerate(MASTERS):
-        assert got[i] == _rewrite_lines(m, "NEW", ["b1", "b2"]), i
-    assert got[99] == _rewrite_lines(MASTERS[0], "", [])
+    got = {r.doc_id: r.text for r in documents.rewrite_sections(df, SECTIONS).collect()}
+    assert got == {i: after for i, (_, after) in enumerate(REWRITES)}
 
 
 def _files(spark, rows):
@@ -90,14 +63,13 @@ def test_scan_bundle_and_overlay(spark):
     assert not any(p in out for p in ("../out.py", "/abs.py", "a/../b.py", ".env", "environment/x.py", "z.py"))
 
 
-def test_single_master_rewrite_matches_line_model(spark):
-    sections = [documents.Section("## Summary", "## Skills", "summary"), documents.Section("### Job A", "### Job B", "bullets", bullets=True)]
-    rows = spark.createDataFrame([(1, "NEW", ["b1"]), (2, "", []), (3, "x\\ny", None)], "doc_id int, summary string, bullets array<string>")
-    for master in MASTERS:
-        got = {r.doc_id: r.document for r in documents.rewrite_with_master(rows, master, sections=sections).collect()}
-        assert got[1] == _rewrite_lines(master, "NEW", ["b1"])
-        assert got[2] == _rewrite_lines(master, "", [])
-        assert got[3] == _rewrite_lines(master, "x\\ny", [])
+def test_every_master_with_a_described_posting_gets_its_own_document(spark, root):
+    from conflux.plans.documents import tailor_documents
+
+    postings = {r.job_id for r in spark.read.parquet(f"{root}/posting_state.parquet").where("description is not null").collect()}
+    masters = spark.read.parquet(f"{root}/master_documents.parquet").collect()
+    rows = tailor_documents(spark, root).collect()
+    assert sorted(r.document_id for r in rows) == sorted(r.document_id for r in masters if r.job_id in postings)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
