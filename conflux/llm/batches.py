@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -17,6 +17,19 @@ from conflux.session import ship_package
 MAX_CHARS = 1_000_000
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Rows that Spark sends to Python at once. Texts can be long, and a batch is
+# held several times over on its way.
+BATCH_ROWS = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Ship the package, and keep the session's Arrow batches small unless they were set already."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING) == "10000":
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def text_groups(texts: list[str | None], max_chars: int = MAX_CHARS) -> Iterator[tuple[int, int]]:
     """Consecutive (start, end) ranges of at most ``max_chars`` characters, or of one text."""
     start = size = 0
@@ -41,7 +54,7 @@ def map_texts(
     ``make`` runs once per task and returns a function from a list of texts to
     one list (or Arrow array) per output column, in the order of the texts.
     """
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
     kept = documents.select("doc_id", *[c.alias(n) for n, c in (keep or {}).items()], F.col("text").alias("__text"))
     added = _parse_datatype_string(outputs)
     schema = StructType([*kept.schema.fields[:-1], *added.fields])

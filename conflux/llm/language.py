@@ -14,9 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from conflux.llm.batches import map_texts, text_groups
+from conflux.llm.batches import map_texts, prepare, text_groups
 from conflux.llm.training import Adam, held_out, labelled_sample
-from conflux.session import ship_package
 
 UNKNOWN = "und"
 WINDOW = 64
@@ -169,7 +168,7 @@ def identify_languages(documents: DataFrame, per_language: int = 400) -> DataFra
 
 def with_known_language(documents: DataFrame, model: ByteLanguageModel | None, min_score: float = 0.0) -> DataFrame:
     """The rows whose text has a language, with a score of ``min_score`` at least; all columns stay."""
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
     at = documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

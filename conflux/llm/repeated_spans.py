@@ -34,6 +34,7 @@ from conflux.session import materialize, new_output_dir
 POSITION_BITS = 24
 SEGMENT = 4_000_000  # bytes of one text looked at together
 CROWD = 20_000  # suffix tuples of one anchor sorted in one task
+TOGETHER = 4_000  # tuples of several anchors sorted at once
 TUPLES = "document struct<doc_id:long,version:long>, anchor_hash long, first int, anchor int, data binary"
 
 
@@ -136,8 +137,8 @@ def induced_repeats(groups: np.ndarray, texts: list[bytes], anchors: np.ndarray,
             order = order[place]
         hit = common >= width
         hit[:-1] |= hit[1:]
-        rows.append(order[hit])
-        starts.append(anchors[order[hit]] - left)
+        rows.append(order[hit].astype(np.int32))
+        starts.append((anchors[order[hit]] - left).astype(np.int32))
     return np.concatenate(rows), np.concatenate(starts)
 
 
@@ -169,7 +170,7 @@ def induced_spans(tuples: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             size += batch.num_rows
-            if size >= CROWD:  # all groups but the last one are complete
+            if size >= min(TOGETHER, CROWD):  # all groups but the last one are complete
                 table = pa.Table.from_batches(held)
                 keys = table.column("anchor_hash").to_numpy()
                 whole = int(np.searchsorted(keys, keys[-1]))

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from conflux.session import materialize, new_output_dir, ship_package
+from conflux.llm.batches import prepare
+from conflux.session import materialize, new_output_dir
 
 BUCKET_ROWS = 4096
 QUERY_ROWS = 512
@@ -129,7 +130,7 @@ def top_inner_products(embeddings: DataFrame, every: int = 100, k: int = 10, sca
     with its greatest vector; missing components of shorter vectors count as 0.
     """
     spark = embeddings.sparkSession
-    ship_package(spark)
+    prepare(spark)
     vectors = materialize(scaled_vectors(embeddings, scale), new_output_dir(spark, "vectors"))
     buckets = materialize(_pack(vectors.repartitionByRange(F.desc("square")), BUCKET_ROWS).withColumn("bucket", F.monotonically_increasing_id()), new_output_dir(spark, "buckets"))
     asked = vectors.where(F.col("vec_id") % every == 0)
