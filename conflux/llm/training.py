@@ -17,16 +17,18 @@ def held_out(parts: int, part: int) -> Column:
 def labelled_sample(rows: DataFrame, label: str, per_label: int) -> list[tuple[str, object]]:
     """At most ``per_label`` (text, label) pairs of each label, spread evenly over all rows.
 
-    The sample is the rows with the smallest hash of their text, so it does not
-    depend on the order of the table.
+    A hash of each row decides, so the sample does not depend on the order of the
+    table. Rows are thinned out first: however many tasks there are, they send
+    about twice the sample to the driver.
     """
     usable = rows.where(F.col("text").isNotNull() & (F.length("text") > 0) & F.col(label).isNotNull())
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))) + 1
-    keyed = usable.select(F.col(label).alias("label"), F.xxhash64(F.lit(1), "text").alias("rank"), F.col("text").substr(start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
-    labels = [r["label"] for r in keyed.groupBy("label").count().orderBy("label").collect()]
+    keyed = usable.select(F.col(label).alias("label"), F.xxhash64("doc_id", "text").alias("rank"), F.col("text").substr(start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
     picked = []
-    for value in labels:
-        picked += [(r["text"], value) for r in keyed.where(F.col("label") == F.lit(value)).orderBy("rank", "text").limit(per_label).collect()]
+    for value, number in keyed.groupBy("label").count().orderBy("label").collect():
+        share = min(1.0, 2 * per_label / number)
+        thinned = keyed.where((F.col("label") == F.lit(value)) & (F.pmod("rank", F.lit(1_000_000)) < int(share * 1_000_000) + 1))
+        picked += [(r["text"], value) for r in thinned.orderBy("rank", "text").limit(per_label).collect()]
     return picked
 
 
