@@ -199,11 +199,13 @@ def conformed_standings(flagged: DataFrame, aliases: DataFrame, run_ts) -> DataF
     standings_chosen = chosen_replies(flagged, "standings").select("reply_id", *BATCH)
     teams_chosen = chosen_replies(flagged, "teams").select("reply_id", *BATCH)
 
-    standings = flatten_standings_nested(flagged).unionByName(flatten_standings_flat(flagged))
+    # Only the chosen replies are parsed, not their earlier attempts.
+    bodies = flagged.join(standings_chosen.select("reply_id").union(teams_chosen.select("reply_id")), "reply_id", "left_semi")
+    standings = flatten_standings_nested(bodies).unionByName(flatten_standings_flat(bodies))
     standings = with_name_key(standings.join(standings_chosen.select("reply_id", "provider"), "reply_id"), aliases)
     standings = first_per_key(standings, ["reply_id", "name_key"], ["pos"])
 
-    teams = team_rows(flagged, aliases).join(teams_chosen.select("reply_id", "provider"), "reply_id")
+    teams = team_rows(bodies, aliases).join(teams_chosen.select("reply_id", "provider"), "reply_id")
     teams = first_per_key(teams, ["reply_id", "name_key"], ["pos"]).select(
         *[F.col(c).alias(f"t_{c}") for c in (*BATCH, "name_key")], *[c for c in TEAM_COLUMNS if c != "team_name"]
     )

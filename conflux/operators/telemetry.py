@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from conflux.functions.times import utc_date
+from conflux.sources.tables import read_if_exists
 
 REQUEST_KEY = ["run_id", "source", "endpoint", "league_id", "season", "ticker", "request_date", "base_currency"]
 REQUEST_KEY_TYPES = {"league_id": "bigint", "season": "int", "ticker": "string", "request_date": "date", "base_currency": "string"}
@@ -95,10 +95,7 @@ def run_metrics(flagged: DataFrame, chosen_teams: DataFrame, conformed: DataFram
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame | None:
     """The run log at ``path``, or None when it does not exist yet."""
-    try:
-        return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
+    return read_if_exists(spark, path, RUN_LOG_SCHEMA)
 
 
 def append_run_log(metrics: DataFrame, path: str) -> DataFrame:

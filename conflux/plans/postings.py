@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from conflux.operators import postings as ops
 from conflux.operators import scoring
 from conflux.plans.paths import table_path
-from conflux.sources.tables import read_table
+from conflux.session import new_output_dir
+from conflux.sources.tables import read_if_exists, read_table
 from conflux.tables import VersionedTable
 
+RECEIPT_SCHEMA = "job_id string, sent boolean, channel string"
+
 PAGE_COLUMNS = ["page_id", "crawl_id", "kind", "term", "page_no", "url", "fetched_at", "http_status", "html"]
 
 
@@ -158,13 +161,11 @@ def deliver_alerts(spark: SparkSession, root: str, threshold: int = 8, sender=No
     """
     path = outbox or table_path(spark, root, "alert_outbox")
     alerts = _alerts(_state(spark, root), threshold)
-    try:
-        done = spark.read.schema("job_id string, sent boolean, channel string").parquet(path)
+    done = read_if_exists(spark, path, RECEIPT_SCHEMA)
+    if done is not None:
         alerts = alerts.join(done.select("job_id"), "job_id", "left_anti")
-    except Exception:
-        pass
     scoring.deliver_alerts(alerts, sender).write.mode("append").parquet(path)
-    return spark.read.schema("job_id string, sent boolean, channel string").parquet(path)
+    return spark.read.schema(RECEIPT_SCHEMA).parquet(path)
 
 
 def stage_counts(spark: SparkSession, root: str, threshold: int = 8) -> DataFrame:
@@ -228,13 +229,13 @@ def postings_refresh(
     3. deliver: due alerts are sent once per posting and receipts kept;
     4. route: scored postings become notified, notified_console or skipped.
     A rerun with the same ``run_dir`` resumes after the last committed stage.
+    Without one each call is a new run, so other settings never meet old stages.
     """
     pages = _pages(spark, root)
     prior = _state(spark, root)
     replies = _replies(spark, root)
     ts = run_ts if run_ts is not None else latest_time(pages, "fetched_at")
-    base = run_dir or os.path.join(table_path(spark, root, "postings_refresh"), f"ts={ts.strftime('%Y%m%dT%H%M%S%f')}")
-    receipt_schema = "job_id string, sent boolean, channel string"
+    base = run_dir or new_output_dir(spark, "postings_refresh")
 
     def ingest() -> DataFrame:
         new = _attach(spark, root, only_new=True)
@@ -249,5 +250,5 @@ def postings_refresh(
         return ops.apply_scores(ingested, chosen, ts)
 
     scored = _stage(spark, os.path.join(base, "2_scored"), ops.STATE_SCHEMA, score)
-    receipts = _stage(spark, os.path.join(base, "3_receipts"), receipt_schema, lambda: scoring.deliver_alerts(_alerts(scored, threshold), sender))
+    receipts = _stage(spark, os.path.join(base, "3_receipts"), RECEIPT_SCHEMA, lambda: scoring.deliver_alerts(_alerts(scored, threshold), sender))
     return _stage(spark, os.path.join(base, "4_routed"), ops.STATE_SCHEMA, lambda: ops.route_by_threshold(scored, ts, threshold, receipts))

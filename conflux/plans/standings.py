@@ -38,6 +38,11 @@ def _flagged(spark: SparkSession, root: str) -> DataFrame:
     return standings.split_error_payloads(provider_replies(spark, root))
 
 
+def _stored(flagged: DataFrame) -> DataFrame:
+    """The flagged replies written once, so that no later step reads or checks the landed ones again."""
+    return materialize(flagged, new_output_dir(flagged.sparkSession, "provider_replies"))
+
+
 def _aliases(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "team_aliases")
 
@@ -85,9 +90,7 @@ def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
 
 def conformed(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """The conformed standings rows of every batch, without sinks."""
-    flagged = _flagged(spark, root)
-    ts = run_ts if run_ts is not None else default_run_ts(flagged)
-    return standings.conformed_standings(flagged, _aliases(spark, root), ts)
+    return _etl_parts(spark, root, run_ts)[1]
 
 
 # Microsecond timestamps with offset, so landed request times read back exactly.
@@ -102,7 +105,7 @@ def land_replies(replies: DataFrame, path: str) -> DataFrame:
 
 def run_log_path(spark: SparkSession, root: str) -> str:
     """The run log kept for one landing folder, under the shared folder."""
-    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "run_log", LAYOUT, digest)
 
 
@@ -116,8 +119,8 @@ def standings_etl(spark: SparkSession, root: str, run_ts=None, expected: int = 2
     """
     out = output_dir or new_output_dir(spark, "standings_etl")
     landed = land_replies(provider_replies(spark, root), os.path.join(out, "landed"))
-    flagged = standings.split_error_payloads(landed)
-    ts = run_ts if run_ts is not None else default_run_ts(landed)
+    flagged = _stored(standings.split_error_payloads(landed))
+    ts = run_ts if run_ts is not None else default_run_ts(flagged)
     rows = materialize(standings.conformed_standings(flagged, _aliases(spark, root), ts), os.path.join(out, "conformed"))
     # One CSV table per provider: provider=sports_a/ and provider=football_b/.
     write_csv(rows, os.path.join(out, "csv"), partition_by=["provider"])
@@ -133,10 +136,10 @@ def standings_etl(spark: SparkSession, root: str, run_ts=None, expected: int = 2
 
 
 def _etl_parts(spark: SparkSession, root: str, run_ts=None):
-    flagged = _flagged(spark, root)
+    flagged = _stored(_flagged(spark, root))
     ts = run_ts if run_ts is not None else default_run_ts(flagged)
     rows = standings.conformed_standings(flagged, _aliases(spark, root), ts)
-    return flagged, rows
+    return flagged, materialize(rows, new_output_dir(spark, "conformed"))
 
 
 def audit_row_counts(spark: SparkSession, root: str, expected: int = 20) -> DataFrame:

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landed table, stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame | None:
+    """The files at ``path``, or None when nothing was written there yet; any other error is raised."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

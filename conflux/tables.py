@@ -16,7 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from conflux.sources.tables import read_if_exists
 
 MANIFEST_SCHEMA = "publish_id string, committed_at timestamp, key_column string, keys array<string>"
 
@@ -46,10 +47,7 @@ class VersionedTable:
         return os.path.join(self.path, "_manifest")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest)
-        except AnalysisException:
-            return None
+        return read_if_exists(self.spark, self.manifest, MANIFEST_SCHEMA, "json")
 
     def exists(self) -> bool:
         log = self._log()
