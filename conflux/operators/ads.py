@@ -86,6 +86,36 @@ def with_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("month", F.trunc("view_date", "month"))
 
 
+def with_reasons(facts: DataFrame, units: DataFrame) -> DataFrame:
+    """Every distinct ad row with ``reasons``: the sorted names of the rules it breaks, [] if none.
+
+    ``ancestor_mismatch``: no export of the row's ad group has the same ancestors.
+    ``duplicate_ad``: another distinct row has the same ad id, so neither can be trusted.
+    ``negative_value``: impressions, clicks or cost is below zero.
+    ``orphan_ad_group``: the ad group is unknown.
+    """
+    rows = facts.distinct()
+    repeated = rows.groupBy("ad_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("ad_id").alias("_ad"), F.lit(True).alias("_repeated"))
+    groups = units.where(F.col("level") == "ad_group")
+    known = groups.select(F.col("unit_id").alias("_group")).distinct().withColumn("_known", F.lit(True))
+    ancestors = ID_COLUMNS[:-1]
+    placed = groups.select(F.col("unit_id").alias("_unit"), *[F.col(c).alias(f"_{c}") for c in ancestors]).distinct().withColumn("_placed", F.lit(True))
+    same_place = [F.col("ad_group_id") == F.col("_unit"), *[F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ancestors]]
+    joined = (
+        rows.join(repeated, F.col("ad_id").eqNullSafe(F.col("_ad")), "left")
+        .join(known, F.col("ad_group_id") == F.col("_group"), "left")
+        .join(placed, same_place, "left")
+    )
+    negative = F.greatest(*[F.coalesce(F.col(c) < 0, F.lit(False)) for c in ("impressions", "clicks", "cost")])
+    broken = [
+        ("ancestor_mismatch", F.col("_known").isNotNull() & F.col("_placed").isNull()),
+        ("duplicate_ad", F.col("_repeated").isNotNull()),
+        ("negative_value", negative),
+        ("orphan_ad_group", F.col("_known").isNull()),
+    ]
+    return joined.select(*facts.columns, F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in broken])).alias("reasons"))
+
+
 def check_ad_constraints(facts: DataFrame, units: DataFrame) -> DataFrame:
     """Violation count per rule in the ad fact and its unit dimension."""
     dup_ads = facts.groupBy("ad_id").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("duplicate_ad"))

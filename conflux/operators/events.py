@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from conflux.functions.text import strip_ws
@@ -58,6 +58,43 @@ def event_metrics_by_window(events: DataFrame) -> DataFrame:
     )
 
 
+def credited_clicks(events: DataFrame) -> DataFrame:
+    """(event_id, purchases) of each link click that led to purchases.
+
+    A purchase is credited to its user's latest click at or before it (ties:
+    the larger event id). Clicks are looked up within the hour of the purchase
+    first and among the last clicks of earlier hours otherwise, so no task
+    sorts more than one hour of a user's events or one row for each hour.
+    """
+    click = F.when(F.col("event_type") == "link_click", F.struct("event_time", "event_id"))
+    known = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & F.col("event_type").isin("link_click", "purchase"))
+    known = known.select("user_id", hour_start(F.col("event_time")).alias("hour"), "event_time", "event_type", click.alias("click"))
+    # A range frame, so that clicks at the very time of a purchase count too.
+    so_far = Window.partitionBy("user_id", "hour").orderBy("event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    purchases = known.withColumn("same_hour", F.max("click").over(so_far)).where(F.col("event_type") == "purchase").select("user_id", "hour", "same_hour")
+    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = known.groupBy("user_id", "hour").agg(F.max("click").alias("last")).select("user_id", "hour", F.max("last").over(earlier).alias("before"))
+    credited = purchases.join(hours, ["user_id", "hour"]).select(F.coalesce("same_hour", "before").alias("click")).where(F.col("click").isNotNull())
+    return credited.groupBy(F.col("click.event_id").alias("event_id")).agg(F.count(F.lit(1)).alias("purchases"))
+
+
+def link_conversions(events: DataFrame) -> DataFrame:
+    """Clicks, visitors and credited purchases per UTC day, link and member country.
+
+    ``events`` are deduplicated and enriched; see :func:`credited_clicks` for
+    which click a purchase counts for.
+    """
+    credited = credited_clicks(events).withColumnRenamed("event_id", "_click")
+    clicks = events.where(F.col("event_type") == "link_click").join(credited, F.col("event_id").eqNullSafe(F.col("_click")), "left")
+    per_link = clicks.groupBy(utc_date(F.col("event_time")).alias("day"), "link_url", "member_country").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_distinct("user_id").alias("visitors"),
+        F.coalesce(F.sum("purchases"), F.lit(0)).alias("purchases"),
+        F.count("purchases").alias("converting_clicks"),
+    )
+    return per_link.withColumn("conversion_rate", F.col("converting_clicks") / F.col("clicks"))
+
+
 def segment_users(events: DataFrame, heavy: int = 1000, engaged: int = 20) -> DataFrame:
     """Per known user: event counts, active days and a segment by the first matching rule."""
     known = events.where(F.col("user_id").isNotNull())

@@ -9,7 +9,7 @@ same columns, joined on a canonical team-name key within a batch
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from conflux.functions.jsonish import empty_json, has_key, is_array, is_object
@@ -226,6 +226,25 @@ def conformed_standings(flagged: DataFrame, aliases: DataFrame, run_ts) -> DataF
     )
 
 
+def standings_trend(conformed: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Each team's row compared with its row in the latest earlier run that has one.
+
+    Runs are ordered by their first request, then id. Positive
+    ``places_climbed`` means up the table. A window holds one team's rows of a
+    season, one for each run.
+    """
+    started = flagged.groupBy(F.col("run_id").alias("_run")).agg(F.min("requested_at").alias("_started"))
+    rows = conformed.join(started, F.col("run_id").eqNullSafe(F.col("_run")), "left")
+    runs = Window.partitionBy("provider", "league_id", "season", "team_name").orderBy("_started", "run_id")
+    return rows.select(
+        "provider", "run_id", "league_id", "season", "team_name", "table_position", "points",
+        F.lag("run_id").over(runs).alias("previous_run_id"),
+        (F.lag("table_position").over(runs) - F.col("table_position")).alias("places_climbed"),
+        (F.col("points") - F.lag("points").over(runs)).alias("points_gained"),
+        (F.col("points") / F.nullif("games_played", F.lit(0))).alias("points_per_game"),
+    )
+
+
 def audit_row_counts(flagged: DataFrame, conformed: DataFrame, expected: int = 20) -> DataFrame:
     """Rows exported per standings batch against ``expected``; empty batches report 0.
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.operators import ads as ops
 from conflux.plans.paths import table_path
+from conflux.session import materialize, new_output_dir
 from conflux.sources.tables import read_table
 from conflux.tables import VersionedTable
 
@@ -55,3 +58,22 @@ def read_monthly_partitions(spark: SparkSession, path: str, month: str | None =
 def check_ad_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Primary-key, foreign-key, hierarchy and sign violations."""
     return ops.check_ad_constraints(read_table(spark, root, "ad_facts"), read_table(spark, root, "ad_units"))
+
+
+def ad_warehouse_etl(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Load the advertising warehouse and return every distinct ad row with the rules it breaks.
+
+    Under ``output_dir`` stand one dimension table per hierarchy level
+    (``dim_account`` to ``dim_ad_group``), ``fact_ads`` with the rows that
+    break no rule, and ``quarantine`` with the others and their reasons.
+    """
+    out = output_dir or new_output_dir(spark, "ad_warehouse")
+    units = read_table(spark, root, "ad_units")
+    names = materialize(ops.unit_names(units), os.path.join(out, "unit_names"))
+    for level, id_col in ops.LEVELS:
+        dimension = names.where(F.col("level") == level).select(F.col("unit_id").alias(id_col), F.col("unit_name").alias(f"{level}_name"))
+        dimension.write.mode("errorifexists").parquet(os.path.join(out, f"dim_{level}"))
+    checked = materialize(ops.with_reasons(read_table(spark, root, "ad_facts"), units), os.path.join(out, "checked"))
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("errorifexists").parquet(os.path.join(out, "fact_ads"))
+    checked.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
+    return checked

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from conflux.operators import events as ops
 from conflux.plans.paths import table_path
+from conflux.session import materialize, new_output_dir
 from conflux.sources.tables import read_table
 from conflux.tables import VersionedTable
 
@@ -40,3 +41,10 @@ def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """How late events land per day, redeliveries included."""
     return ops.late_arrival_report(_events(spark, root))
+
+
+def link_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks, visitors and credited purchases per day, tracked link and member country."""
+    clean = ops.enrich_events(ops.dedup_events(_events(spark, root)), read_table(spark, root, "members"))
+    used = clean.where("event_type IN ('link_click', 'purchase')").select("event_id", "user_id", "event_type", "link_url", "event_time", "member_country")
+    return ops.link_conversions(materialize(used, new_output_dir(spark, "clicks_and_purchases")))

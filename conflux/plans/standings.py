@@ -180,6 +180,12 @@ def provider_disagreement(spark: SparkSession, root: str) -> DataFrame:
     return identity.provider_disagreement(conformed(spark, root))
 
 
+def standings_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Places climbed, points gained and points per game of each team from run to run."""
+    flagged, rows = _etl_parts(spark, root)
+    return standings.standings_trend(rows, flagged)
+
+
 def resolve_alias_chains(spark: SparkSession, root: str) -> DataFrame:
     """Every alias resolved to the end of its chain."""
     return identity.resolve_alias_chains(_aliases(spark, root))
