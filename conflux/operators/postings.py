@@ -44,20 +44,30 @@ def clean_link(url: Column) -> Column:
     return F.substring_index(url, "?", 1)
 
 
-def usable_search_pages(pages: DataFrame, pages_limit: int = 3) -> DataFrame:
+def _is_bad() -> Column:
+    return F.coalesce(F.col("http_status") != 200, F.lit(True)) | F.col("html").isNull() | ~F.coalesce(F.col("html").rlike(r"(?i)<li[\s>/]"), F.lit(False))
+
+
+def first_bad_pages(pages: DataFrame) -> DataFrame:
+    """The number of the first failed or empty result page of each (crawl, term) that has one."""
+    bad = pages.where((F.col("kind") == "search") & _is_bad())
+    return bad.groupBy("crawl_id", "term").agg(F.min("page_no").alias("first_bad"))
+
+
+def usable_search_pages(pages: DataFrame, pages_limit: int = 3, first_bad: DataFrame | None = None) -> DataFrame:
     """Per (crawl, term), the result pages before the first failed or empty one, below ``pages_limit``.
 
     Repeated fetches of one page are bad if any copy is bad; otherwise the
     latest copy is kept. Everything is aggregation, so a term with very many
-    pages never sorts in one task.
+    pages never sorts in one task. ``first_bad`` (see :func:`first_bad_pages`)
+    may be given when it takes in pages that arrived earlier.
     """
     search = pages.where(F.col("kind") == "search")
-    bad = F.coalesce(F.col("http_status") != 200, F.lit(True)) | F.col("html").isNull() | ~F.coalesce(F.col("html").rlike(r"(?i)<li[\s>/]"), F.lit(False))
     per_page = search.groupBy("crawl_id", "term", "page_no").agg(
-        F.bool_or(bad).alias("any_bad"),
+        F.bool_or(_is_bad()).alias("any_bad"),
         F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"),
     )
-    first_bad = per_page.where("any_bad").groupBy("crawl_id", "term").agg(F.min("page_no").alias("first_bad"))
+    first_bad = first_bad_pages(pages) if first_bad is None else first_bad
     good = per_page.where(~F.col("any_bad") & (F.col("page_no") < pages_limit))
     cond = [good["crawl_id"] == first_bad["crawl_id"], good["term"].eqNullSafe(first_bad["term"])]
     kept = good.join(first_bad, cond, "left").where(first_bad["first_bad"].isNull() | (good["page_no"] < first_bad["first_bad"]))

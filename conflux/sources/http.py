@@ -11,6 +11,7 @@ them, since Spark may run a task twice.
 from __future__ import annotations
 
 import json
+import re
 import time
 from collections.abc import Callable
 
@@ -25,7 +26,8 @@ Transport = Callable[[str, dict], tuple[int, str | None]]
 # Statuses worth retrying, and the default retry policy of the standings fetcher.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 ATTEMPT_SCHEMA = "request_id string, attempt int, http_status int, latency_ms int, error string, body string"
-PAGE_SCHEMA = "term string, page_no int, url string, http_status int, html string, error string"
+PAGE_SCHEMA = "term string, page_no int, url string, http_status int, html string, error string, usable boolean"
+LIST_ITEM = re.compile(r"<li[\s>/]", re.IGNORECASE)
 
 
 def _attempts(transport: Transport, url: str, params: dict, retries: int, backoff_s: float, sleep) -> list[tuple]:
@@ -78,29 +80,33 @@ def fetch_requests(
 def fetch_pages(terms: DataFrame, transport: Transport, url_template: str, pages_limit: int = 3, page_size: int = 25, partitions: int | None = None) -> DataFrame:
     """Search result pages per term: offsets 0, 25, 50… up to ``pages_limit`` pages.
 
-    Paging for a term stops at the first page that fails, errors or holds
-    no ``<li``; the pages before it are kept. ``url_template`` is formatted
-    with ``term`` and ``start``.
+    Paging for a term stops at the first page that fails, errors or holds no
+    ``<li>`` element; that page is returned too, with ``usable`` false.
+    ``url_template`` is formatted with ``term`` and ``start``. A column
+    ``params`` of ``terms`` (JSON text) is handed to the transport.
     """
     ship_package(terms.sparkSession)
 
     def run(batches):
         for pdf in batches:
             out = []
-            for term in pdf["term"]:
+            for term, params in zip(pdf["term"], pdf["params"]):
                 for page_no in range(pages_limit):
                     url = url_template.format(term=term, start=page_no * page_size)
                     try:
-                        status, html = transport(url, {})
+                        status, html = transport(url, json.loads(params or "{}"))
                         error = None
                     except Exception as exc:
                         status, html, error = None, None, f"{type(exc).__name__}: {exc}"
-                    out.append((term, page_no, url, status, html, error))
-                    if status != 200 or not html or "<li" not in html.lower():
+                    usable = status == 200 and bool(LIST_ITEM.search(html or ""))
+                    out.append((term, page_no, url, status, html, error, usable))
+                    if not usable:
                         break
-            yield pd.DataFrame(out, columns=["term", "page_no", "url", "http_status", "html", "error"])
+            frame = pd.DataFrame(out, columns=["term", "page_no", "url", "http_status", "html", "error", "usable"])
+            yield frame.astype({"http_status": "Int32"})
 
-    src = terms.select("term").distinct()
+    params = F.col("params") if "params" in terms.columns else F.lit(None).cast("string").alias("params")
+    src = terms.select("term", params).distinct()
     if partitions:
         src = src.repartition(partitions, "term")
     return src.mapInPandas(run, PAGE_SCHEMA)

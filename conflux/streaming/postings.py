@@ -25,6 +25,7 @@ PAGE_SCHEMA = (
 )
 PENDING_SCHEMA = "job_id string, title string, company string, link string, page_fetched_at timestamp, page_id bigint, card_pos int, version bigint"
 DETAIL_SCHEMA = "page_id bigint, job_id string, fetched_at timestamp, description string, version bigint"
+ENDED_SCHEMA = "crawl_id bigint, term string, first_bad int, version bigint"
 
 
 def _at(df: DataFrame, version: int) -> DataFrame:
@@ -44,6 +45,7 @@ class PostingStreamStore:
         self.state = VersionedTable(spark, os.path.join(base_dir, "state"), ops.STATE_SCHEMA + ", version bigint", key="version")
         self.pending = VersionedTable(spark, os.path.join(base_dir, "pending"), PENDING_SCHEMA, key="version")
         self.details = VersionedTable(spark, os.path.join(base_dir, "details"), DETAIL_SCHEMA, key="version")
+        self.ended = VersionedTable(spark, os.path.join(base_dir, "ended"), ENDED_SCHEMA, key="version")
         self.checkpoint = os.path.join(base_dir, "checkpoint")
 
     def initialise(self, initial_state: DataFrame) -> None:
@@ -51,7 +53,8 @@ class PostingStreamStore:
         if not self.state.exists():
             self.state.publish(_at(initial_state.select(*ops.STATE_COLUMNS), -1), keys=[-1])
         # This store is the only writer of its tables, so it tracks their current versions itself.
-        self.pairs = {name: dict(table.current()) for name, table in (("state", self.state), ("pending", self.pending), ("details", self.details))}
+        tables = {"state": self.state, "pending": self.pending, "details": self.details, "ended": self.ended}
+        self.pairs = {name: dict(table.current()) for name, table in tables.items()}
 
     def _read(self, name: str, table: VersionedTable, key=None) -> DataFrame:
         pairs = self.pairs[name]
@@ -76,7 +79,12 @@ class PostingStreamStore:
         self._publish("details", self.details, ops.extract_main_text(pages), batch_id)
         details = self._read("details", self.details).where(F.col("version") <= batch_id).drop("version")
 
-        cards = ops.extract_cards(pages, ops.usable_search_pages(pages)).join(
+        # A bad page also ends its search for the pages that later batches bring.
+        ended = self._read("ended", self.ended, _previous(batch_id)).drop("version").unionByName(ops.first_bad_pages(pages))
+        self._publish("ended", self.ended, ended.groupBy("crawl_id", "term").agg(F.min("first_bad").alias("first_bad")), batch_id)
+        first_bad = self._read("ended", self.ended, batch_id).drop("version")
+
+        cards = ops.extract_cards(pages, ops.usable_search_pages(pages, first_bad=first_bad)).join(
             pages.select("page_id", F.col("fetched_at").alias("page_fetched_at")), "page_id"
         )
         fresh = cards.join(prior.select("job_id"), "job_id", "left_anti").select("job_id", "title", "company", "link", "page_fetched_at", "page_id", "card_pos")

@@ -42,6 +42,6 @@ def test_fetch_pages_stops_at_first_bad_page(spark):
 
     terms = spark.createDataFrame([("a",), ("b",), ("a",)], "term string")
     out = http.fetch_pages(terms, pages, "https://board.test/search?q={term}&start={start}", pages_limit=5)
-    got = sorted((r.term, r.page_no, r.http_status) for r in out.collect())
-    assert got == [("a", 0, 200), ("a", 1, 200), ("a", 2, 200), ("b", 0, 503)]
+    got = sorted((r.term, r.page_no, r.http_status, r.usable) for r in out.collect())
+    assert got == [("a", 0, 200, True), ("a", 1, 200, True), ("a", 2, 200, False), ("b", 0, 503, False)]
     assert out.where(F.col("term") == "a").where("html LIKE '%<li>%'").count() == 2
