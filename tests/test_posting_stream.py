@@ -8,7 +8,7 @@ from conflux.streaming.postings import PAGE_SCHEMA, PostingStreamStore
 
 def test_bad_page_ends_the_search_for_later_batches(spark, tmp_path):
     # Made-up pages: the first result page fails, and the second arrives a batch later with one card.
-    card = '<ul><li><a href="https://jobs.test/jobs/view/77">Engineer</a></li></ul>'
+    card = '<ul><li><a class="base-card__full-link" href="https://jobs.test/jobs/view/77">Engineer</a></li></ul>'
     at = datetime(2024, 1, 1)
     failed = spark.createDataFrame([(1, 5, "search", "spark", 0, "u", at, 503, None)], PAGE_SCHEMA)
     later = spark.createDataFrame([(2, 5, "search", "spark", 1, "u", at, 200, card), (3, 6, "search", "spark", 0, "u", at, 200, card)], PAGE_SCHEMA)
@@ -17,6 +17,6 @@ def test_bad_page_ends_the_search_for_later_batches(spark, tmp_path):
     store.process(failed, 0)
     store.process(later, 1)
     waiting = store.pending.read().where("version = 1").collect()
-    assert {r.page_id for r in waiting} <= {3}
+    assert [r.page_id for r in waiting] == [3]
     ended = store.ended.read().where("version = 1").collect()
     assert [(r.crawl_id, r.term, r.first_bad) for r in ended] == [(5, "spark", 0)]
