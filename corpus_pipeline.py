@@ -28,9 +28,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document stays of each group that shares 80 percent of its five-word shingles."""
-    dropped = near_duplicates.near_duplicate_groups(docs, width=5, percent=80).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row stays of each group that shares 80 percent of its five-word shingles.
+
+    Rows are told apart by keys of their own, so rows that repeat a doc_id or have none are compared like all others.
+    """
+    keyed = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), new_output_dir(spark, "keyed"))
+    rows = keyed.select(F.col("__row").alias("doc_id"), "text")
+    dropped = near_duplicates.near_duplicate_groups(rows, width=5, percent=80).where("not kept").select(F.col("doc_id").alias("__row"))
+    return keyed.join(dropped, "__row", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
