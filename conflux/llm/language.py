@@ -8,6 +8,8 @@ here by backpropagation through time.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +23,10 @@ UNKNOWN = "und"
 WINDOW = 64
 HIDDEN = 6
 BLOCK = 1024  # windows that run through the network together
+# First letter and number of letters of the alphabets that disguise a text: Latin
+# (with and without accents), Greek, Cyrillic, Hebrew, Arabic, Devanagari, Thai, Chinese, Korean.
+LATIN = [(0x61, 26), (0x61, 26), (0xE0, 159)]
+ALPHABETS = [(0x3B1, 25), (0x430, 32), (0x5D0, 27), (0x627, 36), (0x905, 53), (0xE01, 46), (0x4E00, 20000), (0xAC00, 11000)]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -140,6 +146,48 @@ def train(documents: DataFrame, per_language: int = 400) -> ByteLanguageModel |
     return ByteLanguageModel(sorted(set(labels))).fit(list(texts), list(labels))
 
 
+def disguised(texts: list[str], seed: int = 3) -> list[str]:
+    """Each text with its letters exchanged for others, which leaves words but no language.
+
+    Words with digits, such as keys, stay: they tell nothing about a language.
+    Alphabets other than Latin that the texts themselves are written in are not used.
+    """
+    rng = np.random.default_rng(seed)
+    letters = Counter(c for t in texts for c in t.lower() if c.isalpha())
+    share = lambda first, n: sum(uses for c, uses in letters.items() if first <= ord(c) < first + n) / max(1, letters.total())
+    alphabets = LATIN + [a for a in ALPHABETS if share(*a) < 0.001]
+    out = []
+    for text in texts:
+        own = sorted({c for c in text.lower() if c.isalpha()})
+        first, n = alphabets[rng.integers(len(alphabets))]
+        new = rng.permutation(n)[: len(own)] if n >= len(own) else rng.integers(0, n, len(own))
+        table = {ord(a): chr(first + int(b)) for a, b in zip(own, new, strict=True)}
+        out.append(re.sub(r"(?<!\S)[^\s\d]+(?!\S)", lambda word: word[0].lower().translate(table), text))
+    return out
+
+
+def train_to_reject(documents: DataFrame, per_language: int = 400) -> tuple[ByteLanguageModel | None, float]:
+    """A model that also knows ``und``, texts in no learned language, and the least score to accept.
+
+    Every second labelled text is kept out of training. The least score lies halfway
+    between chance and the lowest score of those that are recognised, so that texts
+    in learned languages stay. Without labelled text there is no model.
+    """
+    sample = labelled_sample(documents, "lang", 2 * per_language)
+    places = Counter()
+    learned, aside = [], []
+    for text, label in sample:
+        (aside if places[label] % 2 else learned).append((text, label))
+        places[label] += 1
+    if not learned:
+        return None, 0.0
+    texts, labels = map(list, zip(*learned, strict=True))
+    model = ByteLanguageModel(sorted({*labels, UNKNOWN})).fit(texts + disguised(texts), labels + [UNKNOWN] * len(texts))
+    found, scores = label_texts(model, [text for text, _ in aside])
+    right = [score for (_, label), name, score in zip(aside, found, scores, strict=True) if name == label != UNKNOWN]
+    return model, (min(right) + 1 / len(model.languages)) / 2 if right else 0.0
+
+
 def label_texts(model: ByteLanguageModel | None, texts: list[str | None]) -> tuple[list[str], list[float]]:
     """The language and its score for each text."""
     known = [i for i, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
@@ -166,6 +214,20 @@ def identify_languages(documents: DataFrame, per_language: int = 400) -> DataFra
     return detect_language(documents, train(documents.where(~held_out(4, 2)), per_language))
 
 
+def has_known_language(model: ByteLanguageModel | None, texts: list[str | None], min_score: float) -> list[bool]:
+    """Whether each text is accepted, as a whole or without its keys and numbers, which can outweigh a few words."""
+
+    def judge(texts):
+        return [name != UNKNOWN and score >= min_score for name, score in zip(*label_texts(model, texts), strict=True)]
+
+    keep = judge(texts)
+    again = [i for i, accepted in enumerate(keep) if texts[i] and not accepted]
+    words = [" ".join(w for w in texts[i].split() if not any(map(str.isdigit, w))) for i in again]
+    for i, accepted in zip(again, judge(words), strict=True):
+        keep[i] = accepted
+    return keep
+
+
 def with_known_language(documents: DataFrame, model: ByteLanguageModel | None, min_score: float = 0.0) -> DataFrame:
     """The rows whose text has a language, with a score of ``min_score`` at least; all columns stay."""
     prepare(documents.sparkSession)
@@ -175,8 +237,7 @@ def with_known_language(documents: DataFrame, model: ByteLanguageModel | None, m
         for batch in batches:
             texts = batch.column(at).to_pylist()
             for start, end in text_groups(texts):
-                languages, scores = label_texts(model, texts[start:end])
-                keep = [name != UNKNOWN and score >= min_score for name, score in zip(languages, scores, strict=True)]
+                keep = has_known_language(model, texts[start:end], min_score)
                 yield batch.slice(start, end - start).filter(pa.array(keep, pa.bool_()))
 
     return documents.mapInArrow(run, documents.schema)

@@ -23,8 +23,8 @@ def _measured(documents: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without text or letters go; texts in any known language stay."""
-    return language.with_known_language(docs, language.train(docs))
+    """Documents without text or letters and those in no language of column ``lang`` go."""
+    return language.with_known_language(docs, *language.train_to_reject(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,23 @@
 """Stages of the corpus pipeline on small tables."""
 
 import corpus_pipeline
+from conflux.sources.tables import read_table
+
+# The start of the Universal Declaration of Human Rights in Polish, Finnish, Russian and Greek, and made-up gibberish.
+UNLEARNED = [
+    "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+    "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+    "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+    "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα.",
+    "xqv zzkw pfgh jjwq bvxk qqzt wkjx hgfp vvbn zxcq " * 5,
+]
+
+
+def test_only_texts_in_unlearned_languages_go(spark, root):
+    documents = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(UNLEARNED)], documents.schema)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, documents.unionByName(added), "").collect()}
+    assert kept == {r.doc_id for r in documents.collect()}
 
 
 def test_one_row_stays_of_repeated_rows(spark):
