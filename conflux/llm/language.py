@@ -220,6 +220,8 @@ def has_known_language(model: ByteLanguageModel | None, texts: list[str | None],
     def judge(texts):
         return [name != UNKNOWN and score >= min_score for name, score in zip(*label_texts(model, texts), strict=True)]
 
+    if model is None:
+        return [any(map(str.isalpha, t or "")) for t in texts]
     keep = judge(texts)
     again = [i for i, accepted in enumerate(keep) if texts[i] and not accepted]
     words = [" ".join(w for w in texts[i].split() if not any(map(str.isdigit, w))) for i in again]
@@ -229,7 +231,10 @@ def has_known_language(model: ByteLanguageModel | None, texts: list[str | None],
 
 
 def with_known_language(documents: DataFrame, model: ByteLanguageModel | None, min_score: float = 0.0) -> DataFrame:
-    """The rows whose text has a language, with a score of ``min_score`` at least; all columns stay."""
+    """The rows whose text has a language, with a score of ``min_score`` at least; all columns stay.
+
+    Without a model every text with a letter stays.
+    """
     prepare(documents.sparkSession)
     at = documents.columns.index("text")
 

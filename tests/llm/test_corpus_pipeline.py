@@ -20,6 +20,11 @@ def test_only_texts_in_unlearned_languages_go(spark, root):
     assert kept == {r.doc_id for r in documents.collect()}
 
 
+def test_texts_stay_when_no_language_is_labelled(spark):
+    documents = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, documents, "").collect()] == [1]
+
+
 def test_one_row_stays_of_repeated_rows(spark):
     text, other = " ".join(f"word{i}" for i in range(60)), " ".join(f"other{i}" for i in range(60))
     rows = [(1, text), (1, text), (None, text), (2, other), (2, "a third text"), (None, None)]
