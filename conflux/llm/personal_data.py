@@ -209,7 +209,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 def redact_personal_data(documents: DataFrame) -> DataFrame:
     """The same rows and columns with each span in ``text`` replaced by its kind, as in ``[email]``.
 
-    Null texts stay null. Where spans overlap, the first one is replaced.
+    Null texts stay null. Spans that overlap
+    are replaced as one, by the kind of the first.
     """
     weights = learn(_searched(documents))
     spans = F.array_sort(F.transform(all_spans(F.col("__base"), F.col("__loose"), weights), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
@@ -218,7 +219,8 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
     def replace(done: Column, s: Column) -> Column:
         upto = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
         new = F.struct(F.concat(done["out"], upto, F.lit("["), s["kind"], F.lit("]")).alias("out"), s["end"].alias("at"))
-        return F.when(s["start"] >= done["at"], new).otherwise(done)
+        longer = F.struct(done["out"].alias("out"), F.greatest(done["at"], s["end"]).alias("at"))
+        return F.when(s["start"] >= done["at"], new).otherwise(longer)
 
     rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
     clean = F.aggregate("__spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), replace, rest)
