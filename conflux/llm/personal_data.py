@@ -35,7 +35,7 @@ BASE_PATTERNS = {
 MARKS = {"email": "@", "ip": ".", "phone": "+"}
 LOOSE_PATTERNS = {
     "phone": r"(?<![A-Za-z0-9+(.-])(?<![0-9)+] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z-])",
-    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{16,64}(?![A-Za-z0-9_/+=-])",
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{16,}+(?![A-Za-z0-9_/+=-])",
     "identity": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
 }
 KINDS = [*BASE_PATTERNS, "secret", "identity"]
