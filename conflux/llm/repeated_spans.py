@@ -223,6 +223,33 @@ def repeated_spans(documents: DataFrame, width: int) -> DataFrame:
     return settled.unionByName(induced_spans(quiet, width)).unionByName(counted_spans(crowded, width))
 
 
+def short_runs(text: bytes, words: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, hash) of each run of ``words`` words that takes less than ``width`` bytes."""
+    data = np.frombuffer(text, np.uint8)
+    inside = (data != 32) & ((data < 9) | (data > 13))
+    edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
+    starts, ends = edges[::2], edges[1::2]
+    starts, ends = starts[: max(0, len(starts) - words + 1)], ends[words - 1 :]
+    short = ends - starts < width
+    starts, ends = starts[short], ends[short]
+    return starts, ends, SpanHashes(data).of(starts, ends).astype(np.int64) if len(starts) else starts
+
+
+def repeated_short_runs(documents: DataFrame, words: int, width: int) -> DataFrame:
+    """(document, start, end) of the runs of ``words`` words under ``width`` bytes that stand in several places."""
+
+    def make():
+        def runs(text):
+            return [{"start": s, "end": e, "run": h} for s, e, h in zip(*(c.tolist() for c in short_runs(text, words, width)), strict=True)]
+
+        return lambda texts: [[runs((t or "").encode("utf-8", "surrogatepass")) for t in texts]]
+
+    found = map_texts(documents, make, "runs array<struct<start:int,end:int,run:long>>", keep={"document": F.col("document")})
+    found = materialize(found.select("document", F.inline("runs")), new_output_dir(documents.sparkSession, "short_runs"))
+    repeated = found.groupBy("run").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("run")
+    return found.join(repeated, "run").select("document", "start", "end")
+
+
 def _identified(documents: DataFrame) -> DataFrame:
     """Adds the key ``__document``: rows that repeat an id with another text are other documents."""
     return documents.withColumn("__document", F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")))
@@ -243,10 +270,13 @@ def _without(text: str | None, spans: list[dict] | None) -> tuple[bytes, int, in
     return b"".join(kept), removed, runs
 
 
-def _map_removed(documents: DataFrame, width: int, make_row, outputs: str) -> DataFrame:
+def _map_removed(documents: DataFrame, width: int, make_row, outputs: str, words: int | None = None) -> DataFrame:
     """The columns of ``documents`` without ``text``, and ``outputs`` made from what is left of each text."""
     identified = _identified(documents)
-    spans = repeated_spans(identified.select("doc_id", "text", F.col("__document").alias("document")), width)
+    searched = identified.select("doc_id", "text", F.col("__document").alias("document"))
+    spans = repeated_spans(searched, width)
+    if words:
+        spans = spans.unionByName(repeated_short_runs(searched, words, width))
     found = spans.groupBy(F.col("document").alias("__document")).agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
     joined = identified.join(found, "__document", "left")
     others = [c for c in documents.columns if c != "text"]
@@ -284,11 +314,12 @@ def repeated_text_report(documents: DataFrame, width: int = 400) -> DataFrame:
     return _map_removed(documents.select("doc_id", "text"), width, row, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def without_repeated_text(documents: DataFrame, width: int = 400) -> DataFrame:
+def without_repeated_text(documents: DataFrame, width: int = 400, words: int | None = None) -> DataFrame:
     """The same rows and columns with the repeated passages taken out of ``text``.
 
+    Passages have ``width`` bytes or, where ``words`` is given, so many words at least.
     Null texts become empty. A character that a passage covers only in part goes
     with it.
     """
-    clean = _map_removed(documents, width, lambda kept, removed, runs: (kept.decode("utf-8", "ignore"),), "text string")
+    clean = _map_removed(documents, width, lambda kept, removed, runs: (kept.decode("utf-8", "ignore"),), "text string", words)
     return clean.select(*documents.columns)

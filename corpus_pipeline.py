@@ -39,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Passages of 200 bytes and more that stand in several places are taken out."""
-    return _measured(repeated_spans.without_repeated_text(docs, width=200))
+    """Passages of 200 bytes or 51 words and more that stand in several places are taken out."""
+    return _measured(repeated_spans.without_repeated_text(docs, width=200, words=51))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

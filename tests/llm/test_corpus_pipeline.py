@@ -33,3 +33,12 @@ def test_one_row_stays_of_repeated_rows(spark):
     assert sorted(r.text or "" for r in kept.collect()) == sorted(["", text, other, "a third text"])
     cleaned = corpus_pipeline.drop_repeated_passages(spark, kept, "")
     assert {text, other} <= {r.text for r in cleaned.collect()}
+
+
+def test_repeated_passages_of_short_words_go_and_phrases_stay(spark):
+    passage = " ".join("abcdefghijklmnopqrstuvwxyz"[i * i % 26] for i in range(51))
+    phrase = "an ordinary phrase of well over one hundred bytes that two different authors happen to have written alike"
+    values = [f"first {passage} one", f"second {passage} two", f"third {phrase}", f"fourth {phrase}", f"fifth {passage[:-2]}"]
+    documents = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string")
+    rows = sorted(corpus_pipeline.drop_repeated_passages(spark, documents, "").collect())
+    assert [r.text for r in rows] == ["first  one", "second  two", *values[2:]]
