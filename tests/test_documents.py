@@ -77,7 +77,7 @@ def test_scan_and_bundle_match_brute_force_on_the_table(spark, folder):
     import os
     import re
 
-    from conftest import data_root
+    from folders import data_root
 
     root = data_root(folder)
     rows = spark.read.parquet(f"{root}/corpus_files.parquet").collect()

@@ -1,4 +1,4 @@
-from conftest import data_root
+from folders import data_root
 
 from conflux.plans import events
 

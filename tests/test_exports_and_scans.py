@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_root
+from folders import data_root
 
 from conflux.operators import members as member_ops
 from conflux.operators import prices

@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from conftest import data_root
+from folders import data_root
 
 from conflux.operators import events as event_ops
 from conflux.plans import events, fx, members, standings

@@ -92,7 +92,7 @@ def test_extract_cards_keeps_only_cards_with_ids(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_attach_and_upsert_match_brute_force(spark, folder):
-    from conftest import data_root
+    from folders import data_root
 
     root = data_root(folder)
     pages = spark.read.parquet(f"{root}/crawl_pages.parquet")
@@ -133,7 +133,7 @@ def test_key_urls_match_an_independent_extraction(spark, folder):
     import html
     import re
 
-    from conftest import data_root
+    from folders import data_root
 
     pages = spark.read.parquet(f"{data_root(folder)}/crawl_pages.parquet")
     anchor = re.compile(r"<a\s([^>]*)>", re.IGNORECASE | re.DOTALL)

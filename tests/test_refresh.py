@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import data_root
+from folders import data_root
 from pyspark.sql import functions as F
 
 from conflux.operators import postings as ops

@@ -4,7 +4,7 @@ import contextlib
 import io
 import os
 
-from conftest import data_root
+from folders import data_root
 from pyspark.sql import functions as F
 
 from conflux.operators import members as member_ops

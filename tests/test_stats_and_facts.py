@@ -1,6 +1,6 @@
 """Approximate percentiles within their rank tolerance; the converted-price fact's keys and decimals."""
 
-from conftest import data_root
+from folders import data_root
 from oracle_util import duck_rows
 
 from conflux.plans import fx, standings

@@ -5,7 +5,7 @@ from collections import defaultdict
 from datetime import datetime
 
 import pytest
-from conftest import data_root
+from folders import data_root
 
 from conflux.operators import events as event_ops
 from conflux.operators import standings as standings_ops
