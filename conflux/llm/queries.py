@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from conflux.llm import bpe_codec, language, near_duplicates, packing, personal_data, quality_network, quality_rules, repeated_spans, token_counts, vector_search
+from conflux.llm import bpe_codec, common_lines, language, near_duplicates, packing, personal_data, quality_network, quality_rules, repeated_spans, token_counts, vector_search
 from conflux.sources.tables import read_table
 
 
@@ -56,3 +57,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"), capacity=1024, end_id=2)
+
+
+def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """A digest of every document's text without the lines of 40 characters and more that five documents hold."""
+    left = common_lines.without_common_lines(read_table(spark, root, "documents"), min_length=40, min_documents=5)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
