@@ -16,6 +16,9 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from conflux.functions.picks import latest_per_key
 
 RUN_NAME = re.compile(r"run-(\d+)-(\d+)-[0-9a-f]+$")
 
@@ -87,3 +90,24 @@ class SortedRuns:
         for name in self.names.values():
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.names.clear()
+
+
+class LatestRows(SortedRuns):
+    """Runs in which a row replaces the earlier ones with its key; a write stores only what changed."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, buckets: int = 8, fanout: int = 4):
+        super().__init__(spark, folder, schema + ", written bigint", key, buckets, fanout, self._latest)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.key], ["written"])
+
+    def put(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Stores ``rows``, one per key, and returns them; the same batch may be stored again."""
+        batch = 1 + max((last for _, last in self.names), default=-1) if batch is None else batch
+        self.merge(batch)
+        return self.add(rows.withColumn("written", F.lit(batch).cast("bigint")), batch).drop("written")
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        runs = self.before(1 + max((last for _, last in self.names), default=-1))
+        return self._latest(reduce(DataFrame.union, runs)).drop("written") if runs else self.spark.createDataFrame([], self.schema).drop("written")

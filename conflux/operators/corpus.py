@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conflux.functions.picks import latest_per_key
 from conflux.operators.scoring import reply_text
+from conflux.session import materialize, new_output_dir
 
 # Path patterns (regular expressions, matched anywhere in the relative path) that are never reviewed.
 IGNORE_PATTERNS = [r"\.git$", r"\.git/", r"__pycache__", r"\.DS_Store", r"\.venv", r"venv", r"env", r"\.idea", r"\.vscode", r"\.egg-info"]
@@ -77,26 +78,31 @@ def safe_patch_path(path: Column) -> Column:
 def overlay_documents(files: DataFrame, reviews: DataFrame, patterns: list[str] = IGNORE_PATTERNS) -> DataFrame:
     """The patched corpus: README from the reply, then safe patches, then the base files.
 
-    Each candidate carries a priority, and one aggregation per (corpus, path)
-    keeps the best, so no path is compared outside its own group.
+    Which base files give way is found from their names alone; their contents
+    are read once, past a list of the few that go. Of base files that repeat a
+    path, the one modified last (then the larger file_id) stays.
     """
+    spark = files.sparkSession
     readme = reviews.select(
         "corpus_id",
         F.lit(README_PATH).alias("path"),
         F.encode(F.coalesce(F.try_variant_get("v", "$.readme_content", "string"), F.lit("")), "UTF-8").alias("content"),
         F.lit("readme").alias("source"),
-        F.lit(0).alias("priority"),
     )
     patches = reviews.select("corpus_id", F.explode(F.try_variant_get("v", "$.optimized_files", "map<string,string>")).alias("path", "text"))
-    patches = patches.where(safe_patch_path(F.col("path"))).select(
-        "corpus_id", "path", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("content"), F.lit("patch").alias("source"), F.lit(1).alias("priority")
+    patches = patches.where(safe_patch_path(F.col("path")) & (F.col("path") != README_PATH)).select(
+        "corpus_id", "path", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("content"), F.lit("patch").alias("source")
     )
-    base = files.join(reviews.select("corpus_id"), "corpus_id", "left_semi").where(~ignored(F.col("path"), patterns)).select(
-        "corpus_id", "path", "content", F.lit("base").alias("source"), F.lit(2).alias("priority")
-    )
-    union = readme.unionByName(patches).unionByName(base)
-    best = union.groupBy("corpus_id", "path").agg(F.min_by(F.struct("content", "source"), "priority").alias("b"))
-    return best.select("corpus_id", "path", "b.content", "b.source")
+    changed = readme.unionByName(patches)
+    names = files.select("file_id", "corpus_id", "path", "modified_at").where(~ignored(F.col("path"), patterns))
+    copies = names.groupBy("corpus_id", "path").agg(F.max_by("file_id", F.struct("modified_at", "file_id")).alias("last"), F.count(F.lit(1)).alias("copies"))
+    older = names.join(copies.where("copies > 1"), ["corpus_id", "path"]).where("file_id <> last")
+    gone = names.join(changed.select("corpus_id", "path"), ["corpus_id", "path"], "left_semi").select("file_id").union(older.select("file_id"))
+    # Written first, so that Spark knows how small these are and leaves the contents in place.
+    gone = materialize(gone.distinct(), new_output_dir(spark, "replaced_files"))
+    reviewed = materialize(reviews.select("corpus_id"), new_output_dir(spark, "reviewed_corpora"))
+    base = files.where(~ignored(F.col("path"), patterns)).join(reviewed, "corpus_id", "left_semi").join(gone, "file_id", "left_anti")
+    return changed.unionByName(base.select("corpus_id", "path", "content", F.lit("base").alias("source")))
 
 
 REVIEW_PROMPT_TEMPLATE = (

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from conflux.operators import ads as ops
 from conflux.plans.paths import table_path
+from conflux.publish import replace_table
 from conflux.session import materialize, new_output_dir
 from conflux.sources.tables import read_table
-from conflux.tables import VersionedTable
 
 FACT_SCHEMA = (
     "ad_id bigint, ad_name string, ad_group_id bigint, campaign_id bigint, portfolio_id bigint, sub_account_id bigint, "
@@ -38,21 +38,20 @@ def ad_metrics_by_date(spark: SparkSession, root: str, date_col: str = "click_da
 def write_monthly_partitions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the ad facts partitioned by view month, replacing only the months written; read back.
 
-    Each write publishes a new version of the months it holds; months absent
-    from the batch keep their earlier version, and null months share one
-    partition of their own. Nothing is deleted.
+    Months absent from the batch stay as they are, and null months share one
+    partition of their own. Rows are dealt by month into files of about equal
+    size, so a month with very many rows is written by many tasks.
     """
     path = target or table_path(spark, root, "ad_facts_by_month")
-    VersionedTable(spark, path, FACT_SCHEMA, key="month").publish(ops.with_month(read_table(spark, root, "ad_facts")).repartition("month"))
+    facts = ops.with_month(read_table(spark, root, "ad_facts"))
+    replace_table(spark.sql("SELECT /*+ REBALANCE(month) */ * FROM {facts}", facts=facts), path, partition_by="month")
     return read_monthly_partitions(spark, path)
 
 
 def read_monthly_partitions(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
-    """The stored monthly table (latest version of each month); with ``month`` only that month is read."""
-    table = VersionedTable(spark, path, FACT_SCHEMA, key="month")
-    if month is None:
-        return table.read()
-    return table.read_key(F.lit(month).cast("date"))
+    """The stored monthly table; with ``month`` only that month is read."""
+    stored = spark.read.schema(FACT_SCHEMA).parquet(path)
+    return stored if month is None else stored.where(F.col("month") == F.lit(month).cast("date"))
 
 
 def check_ad_constraints(spark: SparkSession, root: str) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.functions.picks import latest_per_key
+from conflux.functions.runs import LatestRows
 from conflux.operators import documents as ops
 from conflux.operators.postings import STATE_COLUMNS
 from conflux.operators.scoring import reply_text
 from conflux.plans.paths import table_path
 from conflux.session import materialize, new_output_dir
 from conflux.sources.tables import read_table
-from conflux.tables import VersionedTable
 
-DOCUMENT_SCHEMA = "reply_id bigint, company_name string, outreach_message string, tailored_summary string, slug string"
+DOCUMENT_SCHEMA = "slug string, reply_id bigint, company_name string, outreach_message string, tailored_summary string"
 TAILORED_SCHEMA = "document_id bigint, slug string, job_id string, company string, document string, outreach string, source string, name string"
 # Where master documents take the summary, and the bullets of the current job.
 MASTER_SECTIONS = [
@@ -91,11 +91,9 @@ def latest_documents(replies: DataFrame) -> DataFrame:
 
 
 def write_documents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Store each outreach document under its slug, replacing an earlier one; return the stored rows."""
-    table = VersionedTable(spark, target or table_path(spark, root, "outreach_documents"), DOCUMENT_SCHEMA, key="slug", layout="merged")
-    docs = latest_documents(read_table(spark, root, "model_replies"))
-    table.publish(docs)
-    return table.read().join(docs.select("slug"), "slug", "left_semi").select("slug", "reply_id", "company_name", "outreach_message", "tailored_summary")
+    """Store each outreach document under its slug, replacing an earlier one; return the rows stored now."""
+    table = LatestRows(spark, target or table_path(spark, root, "outreach_documents"), DOCUMENT_SCHEMA, "slug")
+    return table.put(latest_documents(read_table(spark, root, "model_replies")))
 
 
 def _targets(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +133,5 @@ def tailor_documents(spark: SparkSession, root: str, target: str | None = None,
     slug = ops.underscore_slug(F.coalesce("company", F.lit("")))
     notes = rows.select("document_id", slug.alias("slug"), "job_id", "company", "outreach", "source")
     named = notes.join(rewritten, "document_id").withColumn("name", F.concat_ws("-", "slug", "job_id", F.col("document_id").cast("string")))
-    table = VersionedTable(spark, target or table_path(spark, root, "tailored_documents"), TAILORED_SCHEMA, key="name", layout="merged")
-    stored = [f.split(" ")[0] for f in TAILORED_SCHEMA.split(", ")]
-    table.publish(named.select(*stored))
-    return table.read().join(named.select("name"), "name", "left_semi").select(*stored)
+    table = LatestRows(spark, target or table_path(spark, root, "tailored_documents"), TAILORED_SCHEMA, "name")
+    return table.put(named.select(*[f.split(" ")[0] for f in TAILORED_SCHEMA.split(", ")]))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from conflux.operators import events as ops
 from conflux.plans.paths import table_path
+from conflux.publish import replace_table
 from conflux.session import materialize, new_output_dir
 from conflux.sources.tables import read_table
-from conflux.tables import VersionedTable
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -18,9 +18,9 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 def dedup_enrich_events(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Redelivered copies removed, member country attached; written as the clean events table."""
     clean = ops.enrich_events(ops.dedup_events(_events(spark, root)), read_table(spark, root, "members"))
-    table = VersionedTable(spark, target or table_path(spark, root, "clean_events"), ops.ENRICHED_SCHEMA)
-    table.publish(clean)
-    return table.read()
+    path = target or table_path(spark, root, "clean_events")
+    replace_table(clean, path)
+    return spark.read.schema(ops.ENRICHED_SCHEMA).parquet(path)
 
 
 def event_metrics_by_window(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from conflux.operators import members as ops
 from conflux.plans.paths import table_path
+from conflux.publish import replace_table
 from conflux.session import new_output_dir
 from conflux.sinks import CSV_OPTIONS, write_csv
 from conflux.sources.tables import read_table
-from conflux.tables import VersionedTable
 
 DEFAULT_COUNTRY = "United States"
 DEFAULT_CUTOFF = "2023-01-01"
@@ -46,14 +46,11 @@ def scan_csv(spark: SparkSession, root: str, output_dir: str | None = None) -> D
 
 
 def clean_and_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Read the member export, normalise emails, replace the members table; return the table.
-
-    The table is replaced by publishing a new version (see ``conflux.tables``).
-    """
+    """Read the member export, normalise emails, replace the members table; return the table."""
     export = read_member_export(spark, f"{root.rstrip('/')}/members.parquet")
-    table = VersionedTable(spark, target or table_path(spark, root, "members"), ops.MEMBERS_SCHEMA)
-    table.publish(ops.clean_emails(export))
-    return table.read()
+    path = target or table_path(spark, root, "members")
+    replace_table(ops.clean_emails(export), path)
+    return spark.read.schema(ops.MEMBERS_SCHEMA).parquet(path)
 
 
 def orders_semi_join(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

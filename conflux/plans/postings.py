@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from conflux.operators import postings as ops
 from conflux.operators import scoring
 from conflux.plans.paths import table_path
+from conflux.publish import replace_table
 from conflux.session import new_output_dir
 from conflux.sources.tables import read_if_exists, read_table
-from conflux.tables import VersionedTable
 
 RECEIPT_SCHEMA = "job_id string, sent boolean, channel string"
 
@@ -84,9 +84,9 @@ def upsert_postings(spark: SparkSession, root: str, run_ts=None, target: str | N
     pages = _pages(spark, root)
     ts = run_ts if run_ts is not None else latest_time(pages, "fetched_at")
     state = ops.upsert_postings(_state(spark, root), _attach(spark, root, only_new=False), ts)
-    table = VersionedTable(spark, target or table_path(spark, root, "posting_state_upserted"), ops.STATE_SCHEMA)
-    table.publish(state)
-    return table.read()
+    path = target or table_path(spark, root, "posting_state_upserted")
+    replace_table(state, path)
+    return spark.read.schema(ops.STATE_SCHEMA).parquet(path)
 
 
 def select_by_status(spark: SparkSession, root: str, status: str = "scraped") -> DataFrame:
@@ -204,10 +204,9 @@ def _stage(spark: SparkSession, path: str, schema: str, build) -> DataFrame:
     a rerun after a stop resumes at the first stage that did not commit, and
     outside calls (model, sender) made by finished stages are not repeated.
     """
-    table = VersionedTable(spark, path, schema)
-    if not table.exists():
-        table.publish(build())
-    return table.read()
+    if read_if_exists(spark, path, schema) is None:
+        replace_table(build(), path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def postings_refresh(

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from conflux.operators import corpus as ops
 from conflux.plans.paths import table_path
+from conflux.publish import replace_table
+from conflux.session import materialize, new_output_dir
 from conflux.sources.tables import read_table
-from conflux.tables import VersionedTable
 
-PATCHED_SCHEMA = "path string, content binary, source string, corpus_id string"
+PATCHED_SCHEMA = "corpus_id string, path string, content binary, source string"
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -35,16 +36,15 @@ def overlay_documents(spark: SparkSession, root: str) -> DataFrame:
 def review_corpora(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Review every corpus: prompt from its bundle, the latest usable review, the patched corpus.
 
-    Each corpus's patched files are published as a new version of that corpus; the result has one
-    row per corpus with its prompt, review and patch counts.
+    The patched files of all corpora replace the table at ``target``; the result has one row per
+    corpus with its prompt, review and patch counts.
     """
     files = _files(spark, root)
     prompts = ops.review_prompts(ops.bundle_documents(ops.scan_corpus(files)))
-    reviews = ops.review_replies(read_table(spark, root, "model_replies"))
-    patched = ops.overlay_documents(files, reviews)
-    table = VersionedTable(spark, target or table_path(spark, root, "patched_corpora"), PATCHED_SCHEMA, key="corpus_id")
-    table.publish(patched.repartition("corpus_id"))
-    counts = table.read().join(reviews.select("corpus_id"), "corpus_id", "left_semi").groupBy("corpus_id").agg(
+    reviews = materialize(ops.review_replies(read_table(spark, root, "model_replies")), new_output_dir(spark, "reviews"))
+    path = target or table_path(spark, root, "patched_corpora")
+    replace_table(ops.overlay_documents(files, reviews), path)
+    counts = spark.read.schema(PATCHED_SCHEMA).parquet(path).groupBy("corpus_id").agg(
         F.count_if(F.col("source") == "base").alias("files_kept"),
         F.count_if(F.col("source") == "patch").alias("files_patched"),
         F.count_if(F.col("source") == "readme").alias("readme_files"),

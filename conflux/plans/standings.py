@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.operators import identity, standings, telemetry
-from conflux.plans.paths import LAYOUT
+from conflux.plans.paths import LAYOUT, table_path
 from conflux.session import materialize, new_output_dir, shared_dir
 from conflux.sinks import write_csv
 from conflux.sources.tables import read_table
@@ -114,16 +114,15 @@ def standings_etl(spark: SparkSession, root: str, run_ts=None, expected: int = 2
 
     Steps: land the raw replies and read them back with a declared schema;
     flatten, canonicalise, deduplicate and join per batch; write one CSV
-    table per provider; audit row counts per batch (a failed audit only
+    table per provider under ``output_dir``, in place of the last run's; audit row counts per batch (a failed audit only
     warns); append one run-log row per run, failed runs included.
     """
-    out = output_dir or new_output_dir(spark, "standings_etl")
-    landed = land_replies(provider_replies(spark, root), os.path.join(out, "landed"))
+    landed = land_replies(provider_replies(spark, root), new_output_dir(spark, "landed_replies"))
     flagged = _stored(standings.split_error_payloads(landed))
     ts = run_ts if run_ts is not None else default_run_ts(flagged)
-    rows = materialize(standings.conformed_standings(flagged, _aliases(spark, root), ts), os.path.join(out, "conformed"))
+    rows = materialize(standings.conformed_standings(flagged, _aliases(spark, root), ts), new_output_dir(spark, "conformed"))
     # One CSV table per provider: provider=sports_a/ and provider=football_b/.
-    write_csv(rows, os.path.join(out, "csv"), partition_by=["provider"])
+    write_csv(rows, os.path.join(output_dir or table_path(spark, root, "standings"), "csv"), partition_by="provider")
     audit = standings.audit_row_counts(flagged, rows, expected)
     failed = audit.where(~F.col("passed"))
     n_failed = failed.count()

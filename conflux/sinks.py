@@ -1,8 +1,10 @@
-"""Writers for the tables and files the jobs produce."""
+"""CSV exports and how they are read back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from conflux.publish import replace_table
 
 # CSV as a pandas-style export: header, NULL and '' both written empty, values
 # not trimmed, quotes doubled rather than backslash-escaped, quoting only when
@@ -19,19 +21,16 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as CSV files into the new folder ``path``.
+def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Export ``df`` as CSV files in the folder ``path``, in place of an earlier export.
 
-    Jobs export each run into a fresh folder, so a newer export replaces an
-    older one for readers without any file being deleted.
+    The earlier export stays until the new one is complete. With
+    ``partition_by``, each value has an export of its own, and those of values
+    without rows stay.
     """
-    writer = df.write.mode("errorifexists").options(**CSV_OPTIONS)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    replace_table(df, path, "csv", partition_by, **CSV_OPTIONS)
 
 
-def read_csv(spark, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV written by :func:`write_csv` (or any header CSV) with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)

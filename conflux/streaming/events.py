@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conflux.functions.runs import SortedRuns
 from conflux.operators.events import ENRICHED_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, member_countries
-from conflux.tables import VersionedTable
+from conflux.publish import replace_table
 from conflux.streaming.runner import read_sink, run_available
 
 METRICS_SCHEMA = "window_start timestamp, page_url string, page_views bigint, link_clicks bigint, users bigint"
@@ -24,64 +25,57 @@ def read_event_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
 class EventDedupStore:
     """Tables of one dedup stream: first-copy arrival per event id, and the emitted rows.
 
-    Both are versioned tables keyed by micro-batch id: a replayed batch
-    publishes a new version of its own id, which replaces the earlier
-    attempt for readers, so the result is exactly once. First copies are kept
-    for ever unless ``retention_seconds`` limits it; a copy that arrives later
-    than that starts a new event.
+    Arrival times are kept in sorted runs that are merged in levels, so a
+    micro-batch joins with a few runs however old the stream is, and only the
+    batch itself is moved. Emitted rows are one partition per batch id. A
+    replayed batch writes both again in place of its first attempt, so the result
+    is exactly once. First copies are kept for ever unless ``retention_seconds``
+    limits it; a copy that arrives later than that starts a new event.
     """
 
-    SEEN_SCHEMA = "event_id string, first_us bigint, batch_id bigint"
+    SEEN_SCHEMA = "event_id string, first_us bigint"
 
-    def __init__(self, spark: SparkSession, base_dir: str, members: DataFrame, delay_seconds: int, retention_seconds: int | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, members: DataFrame, delay_seconds: int, retention_seconds: int | None = None, buckets: int = 8):
         self.spark = spark
-        self.seen = VersionedTable(spark, f"{base_dir}/seen", self.SEEN_SCHEMA, key="batch_id")
-        self.sink = VersionedTable(spark, f"{base_dir}/sink", ENRICHED_SCHEMA + ", batch_id bigint", key="batch_id")
+        self.seen = SortedRuns(spark, f"{base_dir}/seen", self.SEEN_SCHEMA, "event_id", buckets, keep=self._alive)
+        self.sink = f"{base_dir}/sink"
         self.delay_us = delay_seconds * 1_000_000
         self.retention_us = retention_seconds and retention_seconds * 1_000_000
+        self.expired_us: int | None = None
         self.countries = member_countries(members)
-        # This store is the only writer of its tables, so it tracks their current versions itself.
-        self.seen_pairs = dict(self.seen.current())
 
-    def _prior(self, batch_id: int, oldest_us: int) -> DataFrame:
-        seen = self.seen.read(list(self.seen_pairs.items()))
-        live = seen.where(F.col("batch_id") < batch_id)
-        if self.retention_us:  # the filter reaches the parquet scan and skips old files' row groups
-            live = live.where(F.col("first_us") >= oldest_us - self.retention_us)
-        return live.groupBy("event_id").agg(F.max("first_us").alias("first_us"))
+    def _alive(self, seen: DataFrame) -> DataFrame:
+        return seen if self.expired_us is None else seen.where(F.col("first_us") >= self.expired_us)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_t", F.unix_micros("received_at"))
         oldest = rows.agg(F.min("_t")).first()[0]
         if oldest is None:
             return
+        if self.retention_us:
+            self.expired_us = oldest - self.retention_us
+        self.seen.merge(batch_id)
         order = F.struct("received_at", *_TIE_COLUMNS)
-        earliest = rows.groupBy("event_id").agg(F.min(F.struct(order.alias("o"), F.col("_t").alias("t"))).alias("e"))
-        prior = self._prior(batch_id, oldest)
-        firsts = earliest.join(prior, "event_id", "left").select(
-            "event_id",
-            F.col("e.o").alias("first_order"),
-            F.col("e.t").alias("t0"),
-            (F.col("first_us").isNull() | (F.col("e.t") - F.col("first_us") > self.retention_us if self.retention_us else F.lit(False))).alias("new_first"),
-            F.col("first_us"),
-        ).withColumn("f", F.when(F.col("new_first"), F.col("t0")).otherwise(F.col("first_us")))
-        # Used by both publishes below; computed once per micro-batch.
+        known = rows.groupBy("event_id").agg(F.min(F.struct(order.alias("o"), F.col("_t").alias("t"))).alias("e")).withColumn("first_us", F.lit(None).cast("bigint"))
+        for run in self.seen.before(batch_id):
+            earlier = self._alive(run).select("event_id", F.col("first_us").alias("earlier_us"))
+            known = known.join(earlier, "event_id", "left").withColumn("first_us", F.greatest("first_us", "earlier_us")).drop("earlier_us")
+        lapsed = F.col("e.t") - F.col("first_us") > self.retention_us if self.retention_us else F.lit(False)
+        firsts = known.withColumn("new_first", F.col("first_us").isNull() | lapsed).withColumn("f", F.when(F.col("new_first"), F.col("e.t")).otherwise(F.col("first_us")))
+        # Used by both writes below; computed once per micro-batch.
         firsts = firsts.persist()
         # The earliest copy of a newly seen event comes from the aggregate itself,
         # so identical copies still give one row; later copies past the delay
         # are emitted again, each as its own row.
-        first_rows = firsts.where("new_first").select("event_id", "first_order.*").select(*EVENT_COLUMNS)
+        first_rows = firsts.where("new_first").select("event_id", "e.o.*").select(*EVENT_COLUMNS)
         late_rows = rows.join(firsts.select("event_id", "f"), "event_id").where(F.col("_t") - F.col("f") > self.delay_us).select(*EVENT_COLUMNS)
-        emitted = first_rows.unionByName(late_rows)
-        enriched = emitted.join(self.countries, "user_id", "left").select(*EVENT_COLUMNS, "member_country")
-        batch_col = F.lit(batch_id).cast("bigint").alias("batch_id")
-        self.sink.publish(enriched.select("*", batch_col), keys=[batch_id])
-        version = self.seen.publish(firsts.where("new_first").select("event_id", F.col("f").alias("first_us"), batch_col), keys=[batch_id])
-        self.seen_pairs[str(batch_id)] = version
+        enriched = first_rows.unionByName(late_rows).join(self.countries, "user_id", "left").select(*EVENT_COLUMNS, "member_country")
+        replace_table(enriched.withColumn("batch_id", F.lit(batch_id)), self.sink, partition_by="batch_id")
+        self.seen.add(firsts.where("new_first").select("event_id", F.col("f").alias("first_us")), batch_id)
         firsts.unpersist()
 
     def result(self) -> DataFrame:
-        return self.sink.read().drop("batch_id")
+        return self.spark.read.schema(ENRICHED_SCHEMA).parquet(self.sink)
 
 
 def stream_dedup_enrich_events(
@@ -98,10 +92,10 @@ def stream_dedup_enrich_events(
     Each micro-batch (read in arrival order) is joined with the first-copy
     arrival times of earlier batches: the earliest copy of an unseen event is
     emitted, a copy later than the delay is emitted again, other copies are
-    dropped. First-copy times expire two delays after the first copy, which
-    bounds the remembered ids to the events of that span. All of it runs as
-    native joins and aggregations; progress is checkpointed and outputs are
-    written per batch id, so a restart neither loses nor repeats rows.
+    dropped. First-copy times are kept for ever, or for ``retention_seconds``
+    if given. All of it runs as native joins and aggregations; progress is
+    checkpointed and outputs are written per batch id, so a restart neither
+    loses nor repeats rows.
     """
     store = EventDedupStore(spark, base_dir, members, delay_seconds, retention_seconds)
 
@@ -124,21 +118,25 @@ def stream_dedup_enrich_events(
 def event_metrics_stream(events: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Hourly page views, link clicks and users per page, emitted once when the watermark passes the hour.
 
-    Two chained windowed aggregations: the first keeps one copy per
-    (hour, event id), so redeliveries count once while the hour is open;
-    the second counts per (hour, page). An event whose hour has already
-    closed when it arrives is dropped.
+    Three chained windowed aggregations: one copy per (hour, event id), so
+    redeliveries count once while the hour is open; counts per (hour, page,
+    user); counts and users per (hour, page). An event whose hour has already
+    closed when it arrives is dropped. All events move the watermark, so those of
+    other types are not filtered out before it; they share one row of state an hour.
     """
-    views = events.where(F.col("event_type").isin("page_view", "link_click")).withWatermark("event_time", lateness)
-    per_event = views.groupBy(F.window("event_time", "1 hour").alias("window"), "event_id").agg(
+    counted = F.col("event_type").isin("page_view", "link_click")
+    per_event = events.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 hour").alias("window"), F.when(counted, F.col("event_id")).alias("event_id")).agg(
         F.min_by(F.struct("page_url", "event_type", "user_id"), "received_at").alias("e")
     )
-    per_page = per_event.groupBy(F.window(F.window_time("window"), "1 hour").alias("w"), F.col("e.page_url").alias("page_url")).agg(
-        F.count_if(F.col("e.event_type") == "page_view").alias("page_views"),
-        F.count_if(F.col("e.event_type") == "link_click").alias("link_clicks"),
-        F.size(F.collect_set("e.user_id")).cast("bigint").alias("users"),
+    per_user = per_event.groupBy(F.window(F.window_time("window"), "1 hour").alias("window"), F.col("e.page_url").alias("page_url"), F.col("e.user_id").alias("user_id")).agg(
+        F.count_if(F.col("event_id").isNotNull() & (F.col("e.event_type") == "page_view")).alias("page_views"),
+        F.count_if(F.col("event_id").isNotNull() & (F.col("e.event_type") == "link_click")).alias("link_clicks"),
     )
-    return per_page.select(F.col("w.start").alias("window_start"), "page_url", "page_views", "link_clicks", "users")
+    active = F.col("page_views") + F.col("link_clicks") > 0
+    per_page = per_user.groupBy(F.window(F.window_time("window"), "1 hour").alias("w"), "page_url").agg(
+        F.sum("page_views").alias("page_views"), F.sum("link_clicks").alias("link_clicks"), F.count_if(active & F.col("user_id").isNotNull()).alias("users")
+    )
+    return per_page.where(active).select(F.col("w.start").alias("window_start"), "page_url", "page_views", "link_clicks", "users")
 
 
 def stream_event_metrics(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, lateness: str = "10 minutes", files_per_batch: int | None = 1) -> DataFrame:

@@ -1,104 +1,85 @@
 """Crawled pages as a stream into the posting state.
 
-Each micro-batch of landed pages yields cards and detail texts; cards of
-postings never seen before are stored once a description is known, and the
-rest wait in a pending table for a later batch. The state, the detail texts
-and the pending cards are versioned tables keyed by batch id, so a replayed
-batch publishes a new version of its own id and nothing is overwritten.
+Each micro-batch of landed pages yields cards and detail texts; a posting never
+seen before is stored once a card and a description of it are known, in whichever
+order they arrive. Batches write what is new only, into runs that are merged now
+and then, and look up earlier rows of the postings they touch.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.functions.picks import first_per_key
+from conflux.functions.runs import LatestRows, SortedRuns
 from conflux.operators import postings as ops
-from conflux.tables import VersionedTable
-
+from conflux.session import materialize, new_output_dir
 
 PAGE_SCHEMA = (
     "page_id bigint, crawl_id bigint, kind string, term string, page_no int, url string, "
     "fetched_at timestamp, http_status int, html string"
 )
-PENDING_SCHEMA = "job_id string, title string, company string, link string, page_fetched_at timestamp, page_id bigint, card_pos int, version bigint"
-DETAIL_SCHEMA = "page_id bigint, job_id string, fetched_at timestamp, description string, version bigint"
-ENDED_SCHEMA = "crawl_id bigint, term string, first_bad int, version bigint"
+CARD_SCHEMA = "job_id string, title string, company string, link string, page_fetched_at timestamp, page_id bigint, card_pos int"
+DETAIL_SCHEMA = "job_id string, page_id bigint, fetched_at timestamp, description string"
+ENDED_SCHEMA = "crawl_id bigint, term string, first_bad int"
 
 
-def _at(df: DataFrame, version: int) -> DataFrame:
-    return df.withColumn("version", F.lit(version).cast("bigint"))
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
 
 
-def _previous(batch_id: int) -> int:
-    # Every batch publishes its own version, and the prior state is version -1.
-    return batch_id - 1 if batch_id > 0 else -1
+def _matching(runs: list[DataFrame], keys: DataFrame, key: str) -> DataFrame:
+    """The rows of all runs whose key is among ``keys``; the runs stay where they are."""
+    return reduce(DataFrame.union, [run.join(keys, key, "left_semi") for run in runs])
 
 
 class PostingStreamStore:
-    """Versioned tables of one posting stream under ``base_dir``."""
+    """Tables of one posting stream under ``base_dir``: state, cards, descriptions and ended searches."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, buckets: int = 8):
         self.spark = spark
-        self.state = VersionedTable(spark, os.path.join(base_dir, "state"), ops.STATE_SCHEMA + ", version bigint", key="version")
-        self.pending = VersionedTable(spark, os.path.join(base_dir, "pending"), PENDING_SCHEMA, key="version")
-        self.details = VersionedTable(spark, os.path.join(base_dir, "details"), DETAIL_SCHEMA, key="version")
-        self.ended = VersionedTable(spark, os.path.join(base_dir, "ended"), ENDED_SCHEMA, key="version")
+        self.state = LatestRows(spark, os.path.join(base_dir, "state"), ops.STATE_SCHEMA, "job_id", buckets)
+        self.cards = SortedRuns(spark, os.path.join(base_dir, "cards"), CARD_SCHEMA, "job_id", buckets)
+        self.details = SortedRuns(spark, os.path.join(base_dir, "details"), DETAIL_SCHEMA, "job_id", buckets)
+        self.ended = SortedRuns(spark, os.path.join(base_dir, "ended"), ENDED_SCHEMA, "crawl_id", buckets)
         self.checkpoint = os.path.join(base_dir, "checkpoint")
 
     def initialise(self, initial_state: DataFrame) -> None:
-        """Publish the prior state as version -1 unless the store already exists."""
-        if not self.state.exists():
-            self.state.publish(_at(initial_state.select(*ops.STATE_COLUMNS), -1), keys=[-1])
-        # This store is the only writer of its tables, so it tracks their current versions itself.
-        tables = {"state": self.state, "pending": self.pending, "details": self.details, "ended": self.ended}
-        self.pairs = {name: dict(table.current()) for name, table in tables.items()}
-
-    def _read(self, name: str, table: VersionedTable, key=None) -> DataFrame:
-        pairs = self.pairs[name]
-        if key is not None:
-            pairs = {k: v for k, v in pairs.items() if k == str(key)}
-        return table.read(list(pairs.items()))
-
-    def _publish(self, name: str, table: VersionedTable, df: DataFrame, version: int) -> None:
-        self.pairs[name][str(version)] = table.publish(_at(df, version), keys=[version])
-
-    def current_state(self) -> DataFrame:
-        states = self.state.read()
-        latest = states.agg(F.max("version")).first()[0]
-        return states.where(F.col("version") == F.lit(latest)).drop("version")
+        """Store the prior state ahead of all batches, unless the store already exists."""
+        if not self.state.names:
+            self.state.put(initial_state.select(*ops.STATE_COLUMNS), 0)
 
     def process(self, pages: DataFrame, batch_id: int) -> None:
         """Fold one batch of pages into the store."""
-        spark = self.spark
-        prior = self._read("state", self.state, _previous(batch_id)).drop("version")
-        waiting = self._read("pending", self.pending, _previous(batch_id)).drop("version")
-
-        self._publish("details", self.details, ops.extract_main_text(pages), batch_id)
-        details = self._read("details", self.details).where(F.col("version") <= batch_id).drop("version")
+        number = batch_id + 1  # the prior state comes first
+        for table in (self.cards, self.details, self.ended):
+            table.merge(number)
+        texts = ops.extract_main_text(pages).where(F.col("job_id").isNotNull())
+        new_texts = self.details.add(texts.select(*_names(DETAIL_SCHEMA)), number)
 
         # A bad page also ends its search for the pages that later batches bring.
-        ended = self._read("ended", self.ended, _previous(batch_id)).drop("version").unionByName(ops.first_bad_pages(pages))
-        self._publish("ended", self.ended, ended.groupBy("crawl_id", "term").agg(F.min("first_bad").alias("first_bad")), batch_id)
-        first_bad = self._read("ended", self.ended, batch_id).drop("version")
-
-        cards = ops.extract_cards(pages, ops.usable_search_pages(pages, first_bad=first_bad)).join(
-            pages.select("page_id", F.col("fetched_at").alias("page_fetched_at")), "page_id"
-        )
-        fresh = cards.join(prior.select("job_id"), "job_id", "left_anti").select("job_id", "title", "company", "link", "page_fetched_at", "page_id", "card_pos")
-        # Cards are parsed once per micro-batch and feed both the state and the pending table.
-        candidates = fresh.unionByName(waiting).join(prior.select("job_id"), "job_id", "left_anti").persist()
-        desc = ops.latest_descriptions(details).select("job_id", "description").where(F.length("description") > 0)
-        matched = candidates.join(desc, "job_id")
-        stored = first_per_key(matched, ["job_id"], ["page_fetched_at", "page_id", "card_pos"]).select("job_id", "title", "company", "link", "description")
-        still_waiting = candidates.join(stored.select("job_id"), "job_id", "left_anti")
-        run_ts = pages.agg(F.max("fetched_at")).first()[0]
-        new_state = ops.upsert_postings(prior, stored, run_ts) if run_ts is not None else prior
-        self._publish("state", self.state, new_state, batch_id)
-        self._publish("pending", self.pending, still_waiting, batch_id)
-        candidates.unpersist()
+        self.ended.add(ops.first_bad_pages(pages), number)
+        crawls = pages.select("crawl_id").distinct()
+        first_bad = _matching(self.ended.before(number + 1), crawls, "crawl_id").groupBy("crawl_id", "term").agg(F.min("first_bad").alias("first_bad"))
+
+        cards = ops.extract_cards(pages, ops.usable_search_pages(pages, first_bad=first_bad))
+        complete = cards.where("title IS NOT NULL AND company IS NOT NULL AND link IS NOT NULL")
+        times = pages.select("page_id", F.col("fetched_at").alias("page_fetched_at"))
+        new_cards = self.cards.add(complete.join(times, "page_id").select(*_names(CARD_SCHEMA)), number)
+
+        touched = new_texts.select("job_id").union(new_cards.select("job_id")).distinct()
+        unknown = reduce(lambda ids, run: ids.join(run, "job_id", "left_anti"), self.state.before(number), touched)
+        unknown = materialize(unknown, new_output_dir(self.spark, "touched_postings"))
+        found = ops.latest_descriptions(_matching(self.details.before(number + 1), unknown, "job_id"))
+        described = _matching(self.cards.before(number + 1), unknown, "job_id").join(found.where(F.length("description") > 0).select("job_id", "description"), "job_id")
+        stored = first_per_key(described, ["job_id"], ["page_fetched_at", "page_id", "card_pos"])
+        at = pages.agg(F.max("fetched_at")).first()[0]
+        nothing = self.spark.createDataFrame([], ops.STATE_SCHEMA)
+        self.state.put(ops.upsert_postings(nothing, stored, at), number)
 
 
 def stream_postings_ingest(spark: SparkSession, landing_dir: str, initial_state: DataFrame, base_dir: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -120,6 +101,4 @@ def stream_postings_ingest(spark: SparkSession, landing_dir: str, initial_state:
 
     query = pages.writeStream.foreachBatch(fold).option("checkpointLocation", store.checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    return store.current_state()
-
-
+    return store.state.read()

@@ -14,13 +14,13 @@ def open_runs(spark, folder):
 def test_many_batches_stay_few_runs(spark, tmp_path):
     runs = open_runs(spark, tmp_path)
     most = 0
-    for batch in range(20):
+    for batch in range(50):
         runs.merge(batch)
         runs.add(numbers(spark, batch), batch)
         most = max(most, len(runs.before(batch + 1)))
-    rows = sorted(r.key for run in runs.before(20) for r in run.collect())
-    assert rows == list(range(200))
-    assert most <= 7
+    rows = sorted(r.key for run in runs.before(50) for r in run.collect())
+    assert rows == list(range(500))
+    assert most <= 3 * runs.fanout  # three levels hold 50 batches
 
 
 def test_reopened_runs_leave_out_a_batch_that_is_added_again(spark, tmp_path):
