@@ -7,7 +7,9 @@
    all 40 bands with a probability below 1e-8.
 3. In every band bucket the members are compared with one leader by the
    collision-corrected similarity of their sketches, which gives loose
-   neighbourhoods with as many links as members instead of all pairs.
+   neighbourhoods with as many links as members instead of all pairs. Buckets
+   that stay crowded, as with pages that share a template, are split by further
+   bands, of which near duplicates have many in common.
 4. Inside a neighbourhood full shingle sets are compared. A large one is split
    into blocks that are compared two by two, and each comparison returns only
    the links that join its members, never all pairs.
@@ -165,11 +167,14 @@ def _compare_all(table: pa.Table) -> pa.Table:
 def neighbourhoods(sets: DataFrame) -> DataFrame:
     """(src, dst) links that connect every set with all that may be near duplicates of it.
 
-    Members that resemble their leader are done; the others of a bucket are
-    compared with each other when they are few, or else get another leader.
+    Members that resemble their leader are done. The others of a bucket are
+    compared with each other when they are few. If they are many, they meet again
+    where they share one more band, so every round shrinks what sets that are not
+    near duplicates have in common.
     """
     spark = sets.sparkSession
-    buckets = sets.select("doc_id", F.explode("bands").alias("band"))
+    # ``band`` combines the bands that the members of a bucket share; ``last_band`` is the greatest of them.
+    buckets = sets.select("doc_id", F.explode("bands").alias("band")).withColumn("last_band", F.col("band"))
     sketches = sets.select("doc_id", "sketch", "n_shingles")
     links = spark.createDataFrame([], "src long, dst long")
     few = 0
@@ -181,14 +186,18 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
         if few:
             found = members.where(F.col("size") <= few).select("band", "doc_id").distinct().join(sketches, "doc_id").groupBy("band").applyInArrow(_compare_all, "src long, dst long")
             links = links.unionByName(found)
-        members = members.where((F.col("size") > few) & (F.col("leader") != F.col("doc_id"))).select("band", "leader", F.col("doc_id").alias("member"))
+        members = members.where((F.col("size") > few) & (F.col("leader") != F.col("doc_id"))).select("band", "last_band", "leader", F.col("doc_id").alias("member"))
         pairs = members.select("leader", "member").distinct()
         pairs = pairs.join(sketches.select(F.col("doc_id").alias("member"), F.col("sketch").alias("sketch_b"), F.col("n_shingles").alias("size_b")), "member")
         pairs = pairs.join(sketches.select(F.col("doc_id").alias("leader"), F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("size_a")), "leader")
         rated = materialize(_estimate(pairs), new_output_dir(spark, "rated"))
         links = links.unionByName(rated.where(F.col("similar") >= NEAR).select(F.col("leader").alias("src"), F.col("member").alias("dst")))
         covered = rated.where(F.col("similar") >= COVERED).select("leader", "member").distinct()
-        buckets = members.join(covered, ["leader", "member"], "left_anti").select(F.col("member").alias("doc_id"), "band")
+        buckets = members.join(covered, ["leader", "member"], "left_anti").select(F.col("member").alias("doc_id"), "band", "last_band")
+        if few:
+            further = F.explode(F.filter("bands", lambda band: band > F.col("last_band")))
+            shared = buckets.join(sets.select("doc_id", "bands"), "doc_id").select("doc_id", "band", further.alias("last_band"))
+            buckets = shared.select("doc_id", F.col("band").bitwiseXOR(F.col("last_band")).alias("band"), "last_band")
         few = FEW_MEMBERS
 
 

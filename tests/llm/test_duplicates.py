@@ -106,3 +106,40 @@ def test_best_products_equal_all_products(spark, monkeypatch, bucket):
         order = [int(i) for i in np.lexsort((np.arange(300), -scores)) if i != query][:5]
         assert sorted((r["rank"], r.vec_id, r.score) for r in found if r.query_id == query) == [(n + 1, i, int(scores[i])) for n, i in enumerate(order)]
     assert len(found) == 150
+
+
+def test_large_components_give_exact_products(spark):
+    rng = random.Random(2)
+    rows = [(i, [rng.uniform(-2.5e6, 2.5e6), *(rng.uniform(-9, 9) for _ in range(3))]) for i in range(60)] + [(60, [1e300, 0.0, 0.0, 0.0])]
+    found = vector_search.top_inner_products(spark.createDataFrame(rows[:60], "vec_id long, embedding array<double>"), every=10, k=3).collect()
+    whole = {i: [int(np.floor(1024 * x)) for x in v] for i, v in rows[:60]}
+    for query in range(0, 60, 10):
+        scores = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query)[:3]
+        assert sorted((r["rank"], r.vec_id, -r.score) for r in found if r.query_id == query) == [(n + 1, i, s) for n, (s, i) in enumerate(scores)]
+    assert vector_search.top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=10, k=3).count() == 21
+
+
+def test_pages_of_one_template_take_few_rounds(texts, monkeypatch):
+    """Crowded buckets of unlike pages are split; pages and their near copies are still found."""
+    monkeypatch.setattr(near_duplicates, "FEW_MEMBERS", 20)
+    rounds = []
+    monkeypatch.setattr(near_duplicates, "_estimate", lambda pairs, rate=near_duplicates._estimate: rounds.append(1) or rate(pairs))
+    rng = random.Random(8)
+    template = _prose(rng, 130)
+    pages = [f"{template} {_prose(rng, 120)}" for _ in range(1500)]
+    pages += [_edited(rng, page, 2) for page in pages[:100]]
+    rows = near_duplicates.near_duplicate_groups(texts(*pages), width=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i if i < 1500 else i - 1500 for i in range(1600)}
+    assert len(rounds) <= 8
+
+
+def test_passages_of_four_hundred_bytes_go_and_shorter_ones_stay(texts):
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    passages = ["".join(rng.choice(letters) for _ in range(n)) for n in (399, 400, 401, 700)]
+    values = [f"{i}A{p}B{i}" for i, p in enumerate(passages)] + [f"{i}C{p}D{i}" for i, p in enumerate(passages)] + ["a page of its own " * 3]
+    rows = {r.doc_id: r for r in repeated_spans.repeated_text_report(texts(*values), 400).collect()}
+    for i, value in enumerate(values):
+        removed = (0, 400, 401, 700)[i % 4] if i < 8 else 0
+        kept = value if not removed else value.replace(passages[i % 4], "")
+        assert (rows[i].n_bytes, rows[i].n_removed, rows[i].kept_sha256) == (len(value), removed, sha256(kept.encode()).hexdigest())
