@@ -53,19 +53,39 @@ def _with_matches(documents: DataFrame) -> DataFrame:
     text, none = F.col("__text"), F.array().cast("array<string>")
     find = lambda p, mark: F.when(F.contains(text, F.lit(mark or "")), F.regexp_extract_all(text, F.lit(p), F.lit(0))).otherwise(none)
     found = documents.withColumns({f"__hits{i}": find(p, mark) for i, (p, mark) in enumerate(patterns)})
-    return found.withColumns({f"__gaps{i}": F.when(F.size(f"__hits{i}") > 0, F.split(text, p, -1)).otherwise(none) for i, (p, _) in enumerate(patterns)})
+    gaps = {i: F.when(F.size(f"__hits{i}") > 0, F.split(text, p, -1)).otherwise(none) for i, (p, _) in enumerate(patterns)}
+    # Where each match ends, counted from the end of the one before it.
+    steps = {f"__steps{i}": F.zip_with(F.slice(gap, F.lit(1), F.size(f"__hits{i}")), f"__hits{i}", lambda g, h: F.length(g) + F.length(h)) for i, gap in gaps.items()}
+    stepped = found.withColumns(steps)
+    return stepped.withColumns({f"__sums{i}": _block_sums(F.col(f"__steps{i}")) for i in gaps})
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, x: total + x)
+
+
+def _block(numbers: Column) -> Column:
+    """Numbers are added up in blocks of this many, so that the work stays far from the square of their count."""
+    return F.ceil(F.sqrt(F.size(numbers) + F.lit(1))).cast("int")
+
+
+def _block_sums(numbers: Column) -> Column:
+    """The sum of each block but the last."""
+    size = _block(numbers)
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(numbers) / size).cast("int")), lambda b: _sum(F.slice(numbers, b * size + 1, size)))
 
 
 def _matches(kind: str, number: int) -> Column:
     """Matches of one pattern as (kind, start, end, value), in code points."""
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
+    hits, steps, sums = (F.col(f"__{name}{number}") for name in ("hits", "steps", "sums"))
+    size = _block(steps)
 
-    def add(found: Column, value: Column) -> Column:
-        before = F.when(F.size(found) > 0, F.element_at(found, -1)["end"]).otherwise(0)
-        start = before + F.length(F.get(f"__gaps{number}", F.size(found)))
-        return F.concat(found, F.array(F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))))
+    def placed(value: Column, i: Column) -> Column:
+        block = F.floor(i / size).cast("int")
+        end = _sum(F.slice(sums, F.lit(1), block)) + _sum(F.slice(steps, block * size + 1, i - block * size + 1))
+        return F.struct(F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
 
-    return F.aggregate(f"__hits{number}", none, add)
+    return F.transform(hits, placed)
 
 
 def _digits(value: Column) -> Column:
