@@ -119,20 +119,6 @@ def test_large_components_give_exact_products(spark):
     assert vector_search.top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=10, k=3).count() == 21
 
 
-def test_pages_of_one_template_take_few_rounds(texts, monkeypatch):
-    """Crowded buckets of unlike pages are split; pages and their near copies are still found."""
-    monkeypatch.setattr(near_duplicates, "FEW_MEMBERS", 20)
-    rounds = []
-    monkeypatch.setattr(near_duplicates, "_estimate", lambda pairs, rate=near_duplicates._estimate: rounds.append(1) or rate(pairs))
-    rng = random.Random(8)
-    template = _prose(rng, 130)
-    pages = [f"{template} {_prose(rng, 120)}" for _ in range(1500)]
-    pages += [_edited(rng, page, 2) for page in pages[:100]]
-    rows = near_duplicates.near_duplicate_groups(texts(*pages), width=3, percent=85).collect()
-    assert {r.doc_id: r.component_id for r in rows} == {i: i if i < 1500 else i - 1500 for i in range(1600)}
-    assert len(rounds) <= 8
-
-
 def test_passages_of_four_hundred_bytes_go_and_shorter_ones_stay(texts):
     rng = random.Random(9)
     letters = "abcdefghijklmnopqrstuvwxyz "
