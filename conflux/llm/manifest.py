@@ -183,6 +183,8 @@ def with_witnesses(rows: DataFrame, leaf: str, group: str, order: str, fanout: i
     # A leading mark keeps a null group apart from an empty one, and before it.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     leaves = rows.select(F.struct("*").alias("fields"), tree.alias("tree"), F.col(leaf).alias("digest"), F.col(order).alias("key"))
+    # Written first, since sorting looks at its input twice and digests of whole texts are costly.
+    leaves = materialize(leaves, new_output_dir(spark, "unsorted_leaves"))
     leaves = materialize(_numbered(leaves, ["key", "digest"]), new_output_dir(spark, "leaves"))
     blocks = materialize(_raise_blocks(leaves, fanout, levels), new_output_dir(spark, "blocks"))
     groups = _joined(blocks, fanout, levels)
