@@ -219,7 +219,9 @@ def _reports(turns: DataFrame) -> DataFrame:
     span = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
     gaps = lean.groupBy("conv_id").agg(F.coalesce(span, F.lit(0)).alias("gaps"), (F.max(block) == F.min(block)).alias("whole"))
     counted = blocks.join(gaps, blocks["conv_id"].eqNullSafe(gaps["conv_id"])).drop(gaps["conv_id"])
-    solved = materialize(_solve_blocks(counted), new_output_dir(spark, "solved_blocks"))
+    # Blocks are small but take time to search, so they are spread over all tasks whatever their size.
+    spread = counted.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    solved = materialize(_solve_blocks(spread), new_output_dir(spark, "solved_blocks"))
     joined = solved.groupBy("conv_id").agg(
         F.first("gaps").alias("gaps"),
         *[F.sum(c).alias(c) for c in ("blank", "duplicate", "truncated")],
