@@ -35,14 +35,18 @@ def decode_utf8(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
+def reviewable(path: Column, size: Column, patterns: list[str] = IGNORE_PATTERNS, extensions: list[str] = TEXT_EXTENSIONS, max_bytes: int = MAX_FILE_BYTES) -> Column:
+    """True for a file to review: not ignored, of a listed extension, at most ``max_bytes``."""
+    return ~ignored(path, patterns) & extension(path).isin(*extensions) & (size <= max_bytes)
+
+
 def scan_corpus(files: DataFrame, patterns: list[str] = IGNORE_PATTERNS, extensions: list[str] = TEXT_EXTENSIONS, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """Reviewable text files: not ignored, a listed extension, at most ``max_bytes``; content decoded.
 
     The filters run before the content column is touched, so skipped files
     are never decoded.
     """
-    keep = ~ignored(F.col("path"), patterns) & extension(F.col("path")).isin(*extensions) & (F.col("length") <= max_bytes)
-    return files.where(keep).select("file_id", "corpus_id", "path", decode_utf8(F.col("content")).alias("text"))
+    return files.where(reviewable(F.col("path"), F.col("length"), patterns, extensions, max_bytes)).select("file_id", "corpus_id", "path", decode_utf8(F.col("content")).alias("text"))
 
 
 def bundle_documents(scanned: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.operators import corpus as ops
 from conflux.plans.paths import table_path
 from conflux.publish import replace_table
 from conflux.session import materialize, new_output_dir
+from conflux.sources.folders import list_files, with_content
 from conflux.sources.tables import read_table
 
 PATCHED_SCHEMA = "corpus_id string, path string, content binary, source string"
@@ -23,6 +26,17 @@ def scan_corpus(spark: SparkSession, root: str) -> DataFrame:
     return ops.scan_corpus(_files(spark, root))
 
 
+def scan_folder(spark: SparkSession, folder: str, name: Callable[[Column], Column] = lambda written: written) -> DataFrame:
+    """Reviewable text files of a folder tree with one folder per corpus, decoded.
+
+    ``name`` turns folder and file names back if they were escaped when written.
+    Files that are not reviewed are listed but never opened.
+    """
+    listed = list_files(spark, folder).where(ops.reviewable(name(F.col("path")), F.col("n_bytes")))
+    files = with_content(listed, folder)
+    return files.select(name(F.col("folder")).alias("corpus_id"), name(F.col("path")).alias("path"), "n_bytes", ops.decode_utf8(F.col("content")).alias("text"))
+
+
 def bundle_documents(spark: SparkSession, root: str) -> DataFrame:
     """One prompt bundle per corpus."""
     return ops.bundle_documents(ops.scan_corpus(_files(spark, root)))

@@ -32,3 +32,21 @@ def test_sketch_visitors_are_close(spark):
     assert set(exact) == set(sketch)
     close = sum(abs(sketch[k] - v) <= max(1, 0.1 * v) for k, v in exact.items())
     assert close >= 0.98 * len(exact)
+
+
+def test_other_events_move_the_watermark(spark, tmp_path):
+    """An hour closes although the newest event is of a type that is not counted."""
+    import datetime as dt
+
+    from conflux.operators.events import EVENT_SCHEMA
+    from conflux.streaming.events import stream_event_metrics
+
+    start = dt.datetime(2024, 1, 1, 10)
+    # Made-up events: two views by one user, one redelivered, then a scroll two hours later.
+    made = [("a", 1, "page_view", 0), ("a", 1, "page_view", 0), ("b", 1, "page_view", 5), ("c", None, "link_click", 6), ("d", 2, "scroll", 7)]
+    for number, batch in enumerate([made, [("e", 3, "scroll", 150)], [("f", 4, "page_view", 1)]]):
+        values = [{"event_id": i, "user_id": u, "event_type": t, "page_url": "p", "event_time": start + dt.timedelta(minutes=m), "received_at": start + dt.timedelta(minutes=m)} for i, u, t, m in batch]
+        rows = [tuple(v.get(column.split()[0]) for column in EVENT_SCHEMA.split(", ")) for v in values]
+        spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        out = stream_event_metrics(spark, str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+        assert number == 0 or [tuple(r)[1:] for r in out.collect()] == [("p", 2, 1, 1)]
