@@ -16,6 +16,8 @@ the data.
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +55,17 @@ def _with_matches(documents: DataFrame) -> DataFrame:
     text, none = F.col("__text"), F.array().cast("array<string>")
     find = lambda p, mark: F.when(F.contains(text, F.lit(mark or "")), F.regexp_extract_all(text, F.lit(p), F.lit(0))).otherwise(none)
     found = documents.withColumns({f"__hits{i}": find(p, mark) for i, (p, mark) in enumerate(patterns)})
-    gaps = {i: F.when(F.size(f"__hits{i}") > 0, F.split(text, p, -1)).otherwise(none) for i, (p, _) in enumerate(patterns)}
+    found = found.withColumns({f"__gaps{i}": F.when(F.size(f"__hits{i}") > 0, F.split(text, p, -1)).otherwise(none) for i, (p, _) in enumerate(patterns)})
     # Where each match ends, counted from the end of the one before it.
-    steps = {f"__steps{i}": F.zip_with(F.slice(gap, F.lit(1), F.size(f"__hits{i}")), f"__hits{i}", lambda g, h: F.length(g) + F.length(h)) for i, gap in gaps.items()}
-    stepped = found.withColumns(steps)
-    return stepped.withColumns({f"__sums{i}": _block_sums(F.col(f"__steps{i}")) for i in gaps})
+    steps = {f"__steps{i}": F.zip_with(F.slice(f"__gaps{i}", F.lit(1), F.size(f"__hits{i}")), f"__hits{i}", lambda g, h: F.length(g) + F.length(h)) for i in range(len(patterns))}
+    stepped = found.withColumns(steps | {f"__before{i}": _before(i) for i in range(len(BASE_PATTERNS), len(patterns))})
+    return stepped.withColumns({f"__sums{i}": _block_sums(F.col(f"__steps{i}")) for i in range(len(patterns))})
+
+
+def _before(number: int) -> Column:
+    """The characters before each match, back to the start of the match before it at most."""
+    last = lambda i: F.coalesce(F.get(f"__hits{number}", i - 1), F.lit(""))
+    return F.transform(f"__gaps{number}", lambda gap, i: F.lower(F.right(F.concat(last(i), gap), F.lit(CONTEXT))))
 
 
 def _sum(numbers: Column) -> Column:
@@ -75,15 +83,15 @@ def _block_sums(numbers: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.floor(F.size(numbers) / size).cast("int")), lambda b: _sum(F.slice(numbers, b * size + 1, size)))
 
 
-def _matches(kind: str, number: int) -> Column:
-    """Matches of one pattern as (kind, start, end, value), in code points."""
+def _matches(kind: str, number: int, **more: Callable[[Column], Column]) -> Column:
+    """Matches of one pattern as (kind, start, end, value), in code points; ``more`` adds fields by a match's number."""
     hits, steps, sums = (F.col(f"__{name}{number}") for name in ("hits", "steps", "sums"))
     size = _block(steps)
 
     def placed(value: Column, i: Column) -> Column:
         block = F.floor(i / size).cast("int")
         end = _sum(F.slice(sums, F.lit(1), block)) + _sum(F.slice(steps, block * size + 1, i - block * size + 1))
-        return F.struct(F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        return F.struct(F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"), *[field(i).alias(name) for name, field in more.items()])
 
     return F.transform(hits, placed)
 
@@ -115,21 +123,43 @@ def base_spans() -> Column:
     return F.concat(*[F.filter(_matches(kind, i), checks[kind]) for i, kind in enumerate(BASE_PATTERNS)])
 
 
-def loose_spans(text: Column, base: Column) -> Column:
-    """Looser candidates that touch no base span, with the labelers' votes and the features."""
-    found = F.concat(*[_matches(kind, i + len(BASE_PATTERNS)) for i, kind in enumerate(LOOSE_PATTERNS)])
-    apart = F.filter(found, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+def _in_blocks(spans: Column) -> Column:
+    """Spans with a start and an end, sorted by them and cut into blocks with a start and an end of their own."""
+    size = _block(spans)
+
+    def block(b: Column) -> Column:
+        own = F.slice(spans, b * size + 1, size)
+        return F.struct(F.get(own, F.lit(0))["start"].alias("start"), F.array_max(F.transform(own, lambda s: s["end"])).alias("end"), own.alias("spans"))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / size).cast("int")), block)
+    return F.when(F.size(spans) > 0, blocks).otherwise(F.array().cast("array<struct<start:int,end:int,spans:array<struct<start:int,end:int,kind:string>>>>"))
+
+
+def _by_place(spans: Column) -> Column:
+    return F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+
+def loose_spans(blocks: Column) -> Column:
+    """Looser candidates that touch no base span, with the labelers' votes and the features.
+
+    ``blocks`` holds the base spans as :func:`_in_blocks` cuts them.
+    """
+    before = lambda number: lambda i: F.get(f"__before{number}", i)
+    found = F.concat(*[_matches(kind, i, before=before(i)) for i, kind in enumerate(LOOSE_PATTERNS, len(BASE_PATTERNS))])
+    touch = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    # Only the spans of those blocks are compared that a candidate touches as a whole.
+    apart = F.filter(found, lambda s: ~F.exists(blocks, lambda b: touch(b, s) & F.exists(b["spans"], lambda span: touch(span, s))))
+    apart = F.when(F.size(blocks) > 0, apart).otherwise(found)
 
     def judged(s: Column) -> Column:
         value, start = s["value"], s["start"]
-        before = F.lower(F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT))))
         area = F.substring(_digits(value), F.lit(1), F.lit(3))
         known = F.when(s["kind"] == "secret", value.rlike(f"^(?:{KEY_BEGINNINGS})")).when(s["kind"] == "phone", area.rlike("^[2-9]")).otherwise(~area.isin("000", "666") & ~area.startswith("9"))
         distinct = F.size(F.array_distinct(F.split(value, "")))
         facts = {
             "form": F.when(s["kind"] == "secret", value.rlike("[0-9].*[0-9]") & ~value.rlike("[a-z]{6}")).otherwise(True),
             "known": known,
-            "announced": before.rlike(rf"(?:^|[^a-z])(?:{ANNOUNCING})[^a-z0-9]*(?:is|no|number)?[^a-z0-9]*$"),
+            "announced": s["before"].rlike(rf"(?:^|[^a-z])(?:{ANNOUNCING})[^a-z0-9]*(?:is|no|number)?[^a-z0-9]*$"),
             "varied": distinct >= F.when(s["kind"] == "secret", 10).otherwise(5),
             "is_phone": s["kind"] == "phone",
             "is_secret": s["kind"] == "secret",
@@ -206,10 +236,12 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def _searched(documents: DataFrame, *kept: str) -> DataFrame:
+def _searched(documents: DataFrame, *kept: Column) -> DataFrame:
     """The ``kept`` columns with ``__text``, ``__base`` and ``__loose``."""
     found = _with_matches(documents.select(*kept, F.coalesce("text", F.lit("")).alias("__text"))).withColumn("__base", base_spans())
-    return found.withColumn("__loose", loose_spans(F.col("__text"), F.col("__base"))).select(*kept, "__text", "__base", "__loose")
+    found = found.withColumn("__sorted", _by_place(F.col("__base"))).withColumn("__blocks", _in_blocks(F.col("__sorted")))
+    found = found.withColumn("__loose", loose_spans(F.col("__blocks")))
+    return found.drop(*[c for c in found.columns if re.fullmatch(r"__(hits|gaps|steps|before|sums)\d+|__sorted|__blocks", c)])
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -220,30 +252,47 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     Null texts count as empty; repeated rows are searched row by row. Columns
     other than doc_id and text are ignored.
     """
-    found = materialize(_searched(documents, "doc_id").drop("__text"), new_output_dir(documents.sparkSession, "spans"))
+    found = materialize(_searched(documents, F.col("doc_id")).drop("__text"), new_output_dir(documents.sparkSession, "spans"))
     number = lambda kind: F.size(F.filter("__base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     digest = F.sha2(_joined(F.col("__base")), 256).alias("base_sha256")
     return found.select("doc_id", *[number(k) for k in BASE_PATTERNS], digest, _joined(all_spans(F.col("__base"), F.col("__loose"), learn(found))).alias("spans"))
 
 
-def redact_personal_data(documents: DataFrame) -> DataFrame:
-    """The same rows and columns with each span in ``text`` replaced by its kind, as in ``[email]``.
+def _replaced(text: Column, blocks: Column) -> Column:
+    """``text`` with the spans of all blocks replaced by their kinds.
 
-    Null texts stay null. Spans that overlap
-    are replaced as one, by the kind of the first.
+    Each block is put together apart from the others, so that a text full of spans
+    is not copied once for each of them.
     """
-    weights = learn(_searched(documents))
-    spans = F.array_sort(F.transform(all_spans(F.col("__base"), F.col("__loose"), weights), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    text = F.col("__text")
+    state = lambda out, at: F.struct(out.alias("out"), at.alias("at"))
+
+    def replace_block(done: Column, b: Column) -> Column:
+        first = done["at"]
+        part = F.substring(text, first + 1, F.greatest(b["end"] - first, F.lit(0)))
 
-    def replace(done: Column, s: Column) -> Column:
-        upto = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        new = F.struct(F.concat(done["out"], upto, F.lit("["), s["kind"], F.lit("]")).alias("out"), s["end"].alias("at"))
-        longer = F.struct(done["out"].alias("out"), F.greatest(done["at"], s["end"]).alias("at"))
-        return F.when(s["start"] >= done["at"], new).otherwise(longer)
+        def replace(own: Column, s: Column) -> Column:
+            before = F.substring(own["part"], own["at"] - first + 1, F.greatest(s["start"] - own["at"], F.lit(0)))
+            out = F.when(s["start"] >= own["at"], F.concat(own["out"], before, F.lit("["), s["kind"], F.lit("]"))).otherwise(own["out"])
+            return F.struct(out.alias("out"), F.greatest(own["at"], s["end"]).alias("at"), own["part"].alias("part"))
+
+        start = F.struct(F.lit("").alias("out"), first.alias("at"), part.alias("part"))
+        return F.aggregate(b["spans"], start, replace, lambda own: state(F.concat(done["out"], own["out"]), own["at"]))
 
     rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    clean = F.aggregate("__spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), replace, rest)
-    found = _searched(documents, *documents.columns).withColumn("__spans", spans)
-    redacted = F.when(F.col("text").isNull(), F.lit(None)).when(F.size("__spans") == 0, text).otherwise(clean)
-    return found.select(*[redacted.alias(c) if c == "text" else F.col(c) for c in documents.columns])
+    return F.aggregate(blocks, state(F.lit(""), F.lit(0)), replace_block, rest)
+
+
+def redact_personal_data(documents: DataFrame) -> DataFrame:
+    """The same rows and columns with each span in ``text`` replaced by its kind, as in ``[email]``.
+
+    Null texts stay null. Spans that overlap are replaced as one, by the kind of
+    the first. Texts are searched once: what is found is written beside the rows,
+    which stay whole in one column, so that no name of theirs can clash.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    found = materialize(_searched(documents, row).drop("__text"), new_output_dir(documents.sparkSession, "spans"))
+    spans = _by_place(all_spans(F.col("__base"), F.col("__loose"), learn(found)))
+    text = F.col("row")["text"]
+    placed = found.withColumn("__spans", spans).withColumn("__blocks", _in_blocks(F.col("__spans")))
+    redacted = F.when(F.size("__spans") == 0, text).otherwise(_replaced(text, F.col("__blocks")))
+    return placed.select(*[(redacted if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns])
