@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_CHARS = 4000  # of a training text, from a place that its doc_id fixes
@@ -18,18 +18,20 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int) -> list[tuple[s
     """At most ``per_label`` (text, label) pairs of each label, spread evenly over all rows.
 
     A hash of each row decides, so the sample does not depend on the order of the
-    table. Rows are thinned out first: however many tasks there are, they send
-    about twice the sample to the driver.
+    table; rows that repeat a doc_id and its text count as one. One pass counts the
+    labels and one takes all their samples. Rows are thinned out first: however
+    many there are, about twice the sample is sorted.
     """
     usable = rows.where(F.col("text").isNotNull() & (F.length("text") > 0) & F.col(label).isNotNull())
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))) + 1
     keyed = usable.select(F.col(label).alias("label"), F.xxhash64("doc_id", "text").alias("rank"), F.col("text").substr(start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
-    picked = []
-    for value, number in keyed.groupBy("label").count().orderBy("label").collect():
-        share = min(1.0, 2 * per_label / number)
-        thinned = keyed.where((F.col("label") == F.lit(value)) & (F.pmod("rank", F.lit(1_000_000)) < int(share * 1_000_000) + 1))
-        picked += [(r["text"], value) for r in thinned.orderBy("rank", "text").limit(per_label).collect()]
-    return picked
+    numbers = {r["label"]: r["count"] for r in keyed.groupBy("label").count().collect()}
+    if not numbers:
+        return []
+    shares = [F.when(F.col("label") == F.lit(value), int(min(1.0, 2 * per_label / n) * 1_000_000) + 1) for value, n in sorted(numbers.items())]
+    thinned = keyed.where(F.pmod("rank", F.lit(1_000_000)) < F.coalesce(*shares)).dropDuplicates(["label", "rank"])
+    placed = thinned.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("rank")))
+    return [(r["text"], r["label"]) for r in placed.where(F.col("place") <= per_label).orderBy("label", "place").collect()]
 
 
 class Adam:
