@@ -113,6 +113,17 @@ def test_any_labelled_language_has_common_words(spark):
     assert dropped == {101, 102, 103}
 
 
+def test_common_words_are_counted_in_all_texts(spark):
+    # Random texts over words that are about equally frequent, so that leaving any texts out changes the ranks.
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+    texts = [rng.choices(vocabulary, k=60) for _ in range(3000)]
+    rows = [(i, " ".join(words), "en") for i, words in enumerate(texts)] + [(3000 + i, "short text", "en") for i in range(2000)]
+    uses = Counter(word for words in texts for word in words)
+    found = quality_rules.common_words(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert found == {"en": sorted(uses, key=lambda word: (-uses[word], word))[: quality_rules.COMMON_WORDS]}
+
+
 def test_rules_on_tables_without_rows_or_languages(spark):
     schema = "doc_id long, text string, lang string"
     assert quality_rules.apply_quality_rules(spark.createDataFrame([], schema)).count() == 0
