@@ -13,9 +13,9 @@ from __future__ import annotations
 import json
 import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +27,35 @@ Transport = Callable[[str, dict], tuple[int, str | None]]
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 ATTEMPT_SCHEMA = "request_id string, attempt int, http_status int, latency_ms int, error string, body string"
 PAGE_SCHEMA = "term string, page_no int, url string, http_status int, html string, error string, usable boolean"
+# The same columns as Arrow types.
+ARROW_TYPES = {"int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()}
+# Answers leave a task in batches of about this many characters.
+BATCH_CHARS = 4_000_000
 LIST_ITEM = re.compile(r"<li[\s>/]", re.IGNORECASE)
 
 
+def _requests(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    """The rows of ``batches``, one at a time: requests may carry long texts."""
+    for batch in batches:
+        for values in zip(*batch.columns):
+            yield [value.as_py() for value in values]
+
+
+def _in_batches(rows: Iterable[tuple], schema: str) -> Iterator[pa.RecordBatch]:
+    """``rows`` in batches that are handed on as soon as their texts fill one, so that a task never holds many answers."""
+    names, kinds = zip(*(column.split() for column in schema.split(", ")))
+    fields = pa.schema(list(zip(names, map(ARROW_TYPES.get, kinds))))
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if isinstance(value, str)) + 100
+        if size >= BATCH_CHARS:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), fields)], schema=fields)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), fields)], schema=fields)
+
+
 def _attempts(transport: Transport, url: str, params: dict, retries: int, backoff_s: float, sleep) -> list[tuple]:
     rows = []
     for attempt in range(1, retries + 2):
@@ -63,18 +89,15 @@ def fetch_requests(
     """
     ship_package(requests.sparkSession)
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for rid, url, params in zip(pdf["request_id"], pdf["url"], pdf["params"]):
-                for attempt, status, latency, error, body in _attempts(transport, url, json.loads(params or "{}"), retries, backoff_s, sleep):
-                    out.append((rid, attempt, status, latency, error, body))
-            yield pd.DataFrame(out, columns=["request_id", "attempt", "http_status", "latency_ms", "error", "body"])
+    def answers(batches):
+        for rid, url, params in _requests(batches):
+            for attempt in _attempts(transport, url, json.loads(params or "{}"), retries, backoff_s, sleep):
+                yield rid, *attempt
 
     src = requests.select(F.col("request_id").cast("string"), "url", "params")
     if partitions:
         src = src.repartition(partitions, "request_id")
-    return src.mapInPandas(run, ATTEMPT_SCHEMA)
+    return src.mapInArrow(lambda batches: _in_batches(answers(batches), ATTEMPT_SCHEMA), ATTEMPT_SCHEMA)
 
 
 def fetch_pages(terms: DataFrame, transport: Transport, url_template: str, pages_limit: int = 3, page_size: int = 25, partitions: int | None = None) -> DataFrame:
@@ -87,26 +110,22 @@ def fetch_pages(terms: DataFrame, transport: Transport, url_template: str, pages
     """
     ship_package(terms.sparkSession)
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for term, params in zip(pdf["term"], pdf["params"]):
-                for page_no in range(pages_limit):
-                    url = url_template.format(term=term, start=page_no * page_size)
-                    try:
-                        status, html = transport(url, json.loads(params or "{}"))
-                        error = None
-                    except Exception as exc:
-                        status, html, error = None, None, f"{type(exc).__name__}: {exc}"
-                    usable = status == 200 and bool(LIST_ITEM.search(html or ""))
-                    out.append((term, page_no, url, status, html, error, usable))
-                    if not usable:
-                        break
-            frame = pd.DataFrame(out, columns=["term", "page_no", "url", "http_status", "html", "error", "usable"])
-            yield frame.astype({"http_status": "Int32"})
+    def answers(batches):
+        for term, params in _requests(batches):
+            for page_no in range(pages_limit):
+                url = url_template.format(term=term, start=page_no * page_size)
+                try:
+                    status, html = transport(url, json.loads(params or "{}"))
+                    error = None
+                except Exception as exc:
+                    status, html, error = None, None, f"{type(exc).__name__}: {exc}"
+                usable = status == 200 and bool(LIST_ITEM.search(html or ""))
+                yield term, page_no, url, status, html, error, usable
+                if not usable:
+                    break
 
     params = F.col("params") if "params" in terms.columns else F.lit(None).cast("string").alias("params")
     src = terms.select("term", params).distinct()
     if partitions:
         src = src.repartition(partitions, "term")
-    return src.mapInPandas(run, PAGE_SCHEMA)
+    return src.mapInArrow(lambda batches: _in_batches(answers(batches), PAGE_SCHEMA), PAGE_SCHEMA)

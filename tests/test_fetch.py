@@ -45,3 +45,19 @@ def test_fetch_pages_stops_at_first_bad_page(spark):
     got = sorted((r.term, r.page_no, r.http_status, r.usable) for r in out.collect())
     assert got == [("a", 0, 200, True), ("a", 1, 200, True), ("a", 2, 200, False), ("b", 0, 503, False)]
     assert out.where(F.col("term") == "a").where("html LIKE '%<li>%'").count() == 2
+
+
+def test_answers_are_handed_on_before_the_next_requests_are_sent():
+    # Made-up answers of 1 MB each: only a few may be held at a time.
+    sent = []
+
+    def answers():
+        for i in range(20):
+            sent.append(i)
+            yield str(i), 1, 200, 0, None, "x" * 1_000_000
+
+    seen = []
+    for batch in http._in_batches(answers(), http.ATTEMPT_SCHEMA):
+        seen += batch.column("request_id").to_pylist()
+        assert len(sent) == len(seen) and batch.num_rows <= 4
+    assert seen == [str(i) for i in range(20)]
