@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conflux.functions.runs import SortedRuns
 from conflux.operators.events import ENRICHED_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, member_countries
 from conflux.publish import replace_table
+from conflux.session import materialize, new_output_dir
 from conflux.streaming.runner import read_sink, run_available
 
 METRICS_SCHEMA = "window_start timestamp, page_url string, page_views bigint, link_clicks bigint, users bigint"
@@ -42,7 +43,8 @@ class EventDedupStore:
         self.delay_us = delay_seconds * 1_000_000
         self.retention_us = retention_seconds and retention_seconds * 1_000_000
         self.expired_us: int | None = None
-        self.countries = member_countries(members)
+        # Joined by every micro-batch, so it is worked out only once.
+        self.countries = materialize(member_countries(members), new_output_dir(spark, "member_countries"))
 
     def _alive(self, seen: DataFrame) -> DataFrame:
         return seen if self.expired_us is None else seen.where(F.col("first_us") >= self.expired_us)
