@@ -70,6 +70,18 @@ def test_samples_are_even_and_bounded(spark):
     assert training.labelled_sample(table.limit(0), "lang", 50) == []
 
 
+def test_labels_are_joined_without_the_texts(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, f"text {i}") for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10, 80)], "doc_id long, quality int")
+    expected = training.labelled_sample(documents.join(labels, "doc_id"), "quality", 5)
+    kind, joined = type(documents), []
+    join = kind.join
+    monkeypatch.setattr(kind, "join", lambda self, other, *how: joined.append((self.columns, other.columns)) or join(self, other, *how))
+    monkeypatch.setattr(quality_network.ByteQualityModel, "fit", lambda self, texts, qualities: list(zip(texts, qualities, strict=True)))
+    assert quality_network.train(documents, labels, 5) == expected and len(expected) == 10
+    assert [left for left, right in joined if "quality" in right] == [["doc_id", "rank"]]
+
+
 def test_quality_scores_do_not_depend_on_neighbours():
     model = quality_network.ByteQualityModel()
     values = ["", None, "short", "word " * 100, "x" * 129]
