@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflux.functions.runs import SortedRuns
-from conflux.operators.events import ENRICHED_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, member_countries
+from conflux.operators.events import ENRICHED_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, event_metrics_by_window, member_countries
 from conflux.publish import replace_table
 from conflux.session import materialize, new_output_dir
-from conflux.streaming.runner import read_sink, run_available
+from conflux.streaming.runner import run_available
 
 METRICS_SCHEMA = "window_start timestamp, page_url string, page_views bigint, link_clicks bigint, users bigint"
 _TIE_COLUMNS = [c for c in EVENT_COLUMNS if c not in ("event_id", "received_at")]
@@ -106,43 +106,38 @@ def stream_dedup_enrich_events(
         store.process(batch, batch_id)
         batch.unpersist()
 
-    query = (
-        read_event_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(fold)
-        .option("checkpointLocation", f"{base_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_available(read_event_stream(spark, landing_dir, files_per_batch), fold, f"{base_dir}/checkpoint")
     return store.result()
 
 
-def event_metrics_stream(events: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Hourly page views, link clicks and users per page, emitted once when the watermark passes the hour.
+def closed_hour_events(events: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+    """The page views and link clicks of each hour, emitted together once the watermark passes the hour.
 
-    Three chained windowed aggregations: one copy per (hour, event id), so
-    redeliveries count once while the hour is open; counts per (hour, page,
-    user); counts and users per (hour, page). An event whose hour has already
-    closed when it arrives is dropped. All events move the watermark, so those of
-    other types are not filtered out before it; they share one row of state an hour.
+    One row per (hour, event id) with the hour's start as its ``event_time``, so
+    redeliveries count once while the hour is open. An event whose hour has
+    already closed when it arrives is dropped. All events move the watermark, so
+    those of other types are not filtered out before it; they share one row an
+    hour, which has no event id.
     """
     counted = F.col("event_type").isin("page_view", "link_click")
-    per_event = events.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 hour").alias("window"), F.when(counted, F.col("event_id")).alias("event_id")).agg(
+    first = events.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 hour").alias("window"), F.when(counted, F.col("event_id")).alias("event_id")).agg(
         F.min_by(F.struct("page_url", "event_type", "user_id"), "received_at").alias("e")
     )
-    per_user = per_event.groupBy(F.window(F.window_time("window"), "1 hour").alias("window"), F.col("e.page_url").alias("page_url"), F.col("e.user_id").alias("user_id")).agg(
-        F.count_if(F.col("event_id").isNotNull() & (F.col("e.event_type") == "page_view")).alias("page_views"),
-        F.count_if(F.col("event_id").isNotNull() & (F.col("e.event_type") == "link_click")).alias("link_clicks"),
-    )
-    active = F.col("page_views") + F.col("link_clicks") > 0
-    per_page = per_user.groupBy(F.window(F.window_time("window"), "1 hour").alias("w"), "page_url").agg(
-        F.sum("page_views").alias("page_views"), F.sum("link_clicks").alias("link_clicks"), F.count_if(active & F.col("user_id").isNotNull()).alias("users")
-    )
-    return per_page.where(active).select(F.col("w.start").alias("window_start"), "page_url", "page_views", "link_clicks", "users")
+    return first.select(F.col("window.start").alias("event_time"), "event_id", "e.*")
 
 
 def stream_event_metrics(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, lateness: str = "10 minutes", files_per_batch: int | None = 1) -> DataFrame:
-    """Run the hourly metrics stream over the landed files; return the emitted windows."""
-    stream = event_metrics_stream(read_event_stream(spark, landing_dir, files_per_batch), lateness)
-    run_available(stream.writeStream.outputMode("append"), sink_dir, checkpoint_dir)
-    return read_sink(spark, sink_dir, METRICS_SCHEMA)
+    """Hourly page views, link clicks and users per page over the landed files; return the emitted windows.
+
+    An hour's events leave the stream's state in one micro-batch, so they are
+    counted there like any table, and no counts have to be kept as state. Each
+    micro-batch is one partition of the sink; a replayed one takes the place of
+    its first attempt, so no window is emitted twice.
+    """
+
+    def count(closed: DataFrame, batch_id: int) -> None:
+        windows = event_metrics_by_window(closed.where(F.col("event_id").isNotNull()))
+        replace_table(windows.withColumn("batch_id", F.lit(batch_id)), sink_dir, partition_by="batch_id")
+
+    run_available(closed_hour_events(read_event_stream(spark, landing_dir, files_per_batch), lateness), count, checkpoint_dir)
+    return spark.read.schema(METRICS_SCHEMA).parquet(sink_dir).drop("batch_id")

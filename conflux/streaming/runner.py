@@ -1,24 +1,17 @@
-"""Running a stream over what has landed so far, and reading its sink."""
+"""Running a stream over what has landed so far."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame
 
-def run_available(writer: DataStreamWriter, sink_dir: str, checkpoint_dir: str) -> None:
-    """Process every file landed so far (``availableNow``), then stop.
 
-    The checkpoint records which files and state were committed; the parquet
-    sink records committed output files, so a rerun appends only new output.
+def run_available(rows: DataFrame, store: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
+    """Hand every micro-batch landed so far (``availableNow``) to ``store``, then stop.
+
+    The checkpoint records which files and state were committed. A micro-batch
+    that was interrupted comes again under the same id.
     """
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).format("parquet").start(sink_dir)
+    query = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-def read_sink(spark: SparkSession, sink_dir: str, schema: str | None = None) -> DataFrame:
-    """The committed rows of a streaming parquet sink."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(sink_dir)

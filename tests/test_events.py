@@ -34,6 +34,36 @@ def test_sketch_visitors_are_close(spark):
     assert close >= 0.98 * len(exact)
 
 
+def _land(spark, folder, start, events):
+    """Adds one file of (event_id, user_id, event_type, minutes after start) to the landing folder."""
+    import datetime as dt
+
+    from conflux.operators.events import EVENT_SCHEMA
+
+    values = [{"event_id": i, "user_id": u, "event_type": t, "page_url": "p", "event_time": start + dt.timedelta(minutes=m), "received_at": start + dt.timedelta(minutes=m)} for i, u, t, m in events]
+    rows = [tuple(v.get(column.split()[0]) for column in EVENT_SCHEMA.split(", ")) for v in values]
+    spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_only_events_are_kept_as_state_and_a_repeated_batch_counts_once(spark, tmp_path):
+    import datetime as dt
+
+    from conflux.streaming.events import stream_event_metrics
+
+    landing, sink, checkpoint = str(tmp_path / "landing"), str(tmp_path / "sink"), tmp_path / "checkpoint"
+    # Made-up events: two views of one page, then a later event that closes their hour.
+    for batch in ([("a", 1, "page_view", 0), ("b", 2, "page_view", 5)], [("c", 3, "scroll", 150)]):
+        _land(spark, landing, dt.datetime(2024, 1, 1, 10), batch)
+    first = [tuple(r)[1:] for r in stream_event_metrics(spark, landing, sink, str(checkpoint)).collect()]
+    assert first == [("p", 2, 0, 2)]
+    assert [p.name for p in (checkpoint / "state").iterdir()] == ["0"]
+    # As if the run had stopped after writing the last batch and before committing it.
+    last = max(int(p.name) for p in (checkpoint / "commits").iterdir() if p.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+    assert [tuple(r)[1:] for r in stream_event_metrics(spark, landing, sink, str(checkpoint)).collect()] == first
+
+
 def test_other_events_move_the_watermark(spark, tmp_path):
     """An hour closes although the newest event is of a type that is not counted."""
     import datetime as dt
